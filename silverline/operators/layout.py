@@ -175,3 +175,14 @@ def compact_dataset(spark: SparkSession, dataset_root: str, staging_root: str, f
     compact(rows, files_per_partition).write.mode("errorifexists").partitionBy(*HOUR_COLUMNS).parquet(staging_root)
     replace_partitions(staging_root, dataset_root, spark, data_schema)
     return partition_stats(spark, dataset_root)
+
+
+def replace_with(spark: SparkSession, rows: DataFrame, dataset_root: str, staging_root: str) -> None:
+    """Replace the partitions present in ``rows`` (with text hour columns).
+
+    The new content is staged completely outside the dataset first; every
+    other partition keeps its files.
+    """
+    data_schema = T.StructType([f for f in rows.schema.fields if f.name not in HOUR_COLUMNS])
+    rows.repartition(*HOUR_COLUMNS).write.mode("errorifexists").partitionBy(*HOUR_COLUMNS).parquet(staging_root)
+    replace_partitions(staging_root, dataset_root, spark, data_schema)

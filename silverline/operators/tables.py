@@ -21,6 +21,12 @@ from silverline.functions.paths import physical_table_name
 BATCH_COLUMN = "_batch_id"
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 def quote(name: str) -> str:
     """Quote an identifier so spaces and other characters are allowed."""
     return "`" + name.replace("`", "``") + "`"
@@ -85,7 +91,8 @@ class Warehouse:
             f"USING parquet PARTITIONED BY ({BATCH_COLUMN}) LOCATION '{self.location(logical)}'"
         )
         # Batches written by an earlier session are registered again.
-        self.spark.sql(f"ALTER TABLE {self.ident(logical)} RECOVER PARTITIONS")
+        if _exists(self.spark, self.location(logical)):
+            self.spark.sql(f"ALTER TABLE {self.ident(logical)} RECOVER PARTITIONS")
         return True
 
     def write_batch(self, logical: str, rows: DataFrame, batch_id: int) -> None:
@@ -154,3 +161,15 @@ def refresh_views(spark: SparkSession, specs: list[tuple[str, int, str]]) -> lis
 def run_sql(spark: SparkSession, text: str, args: dict | None = None) -> DataFrame:
     """Run user SQL (optionally with named parameters) on tables and views."""
     return spark.sql(text, args=args) if args else spark.sql(text)
+
+
+def append_rows(existing: DataFrame | None, new: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Existing rows then new rows, matched by column name, duplicates kept.
+
+    A missing target (``existing is None``) counts as empty. Columns absent
+    on one side are null there; ``columns`` fixes the output order.
+    """
+    out = new if existing is None else existing.unionByName(new, allowMissingColumns=True)
+    if columns:
+        out = out.select(*[F.col(quote(c)) if c in out.columns else F.lit(None).alias(c) for c in columns])
+    return out

@@ -77,17 +77,22 @@ def detect_delimiter(first_record: Column) -> Column:
 
 def normalize_names(raw: Column) -> Column:
     """Trim spaces and tabs, name blanks ``Unnamed: i``, number repeats ``.k``."""
+    def strip(x):
+        return F.regexp_replace(x, r"^[ \t]+|[ \t]+$", "")
+
     trimmed = F.transform(raw, lambda x, i: F.when(
-        F.regexp_replace(x, r"^[ \t]+|[ \t]+$", "") == "", F.concat(F.lit("Unnamed: "), i.cast("string"))
-    ).otherwise(F.regexp_replace(x, r"^[ \t]+|[ \t]+$", "")))
-    return F.transform(trimmed, lambda x, i: F.when(
-        i == 0, x
-    ).otherwise(
-        F.when(
-            F.size(F.filter(F.slice(trimmed, 1, i), lambda y: y == x)) > 0,
-            F.concat(x, F.lit("."), F.size(F.filter(F.slice(trimmed, 1, i), lambda y: y == x)).cast("string")),
-        ).otherwise(x)
-    ))
+        strip(x) == "", F.concat(F.lit("Unnamed: "), i.cast("string"))
+    ).otherwise(strip(x)))
+
+    def number_repeats(names: Column) -> Column:
+        def earlier(x, i):
+            return F.size(F.filter(F.slice(names, 1, i), lambda y: y == x))
+
+        return F.transform(names, lambda x, i: F.when(
+            (i > 0) & (earlier(x, i) > 0), F.concat(x, F.lit("."), earlier(x, i).cast("string"))
+        ).otherwise(x))
+
+    return let(trimmed, number_repeats)
 
 
 def null_token(v: Column) -> Column:
@@ -110,44 +115,66 @@ def parse(payloads: DataFrame) -> DataFrame:
         F.is_valid_utf8(text).alias("_utf8"),
         F.regexp_replace(text, "^\ufeff", "").alias("_text"),
     )
-    recs = decoded.withColumn(
-        "_recs", F.when(F.col("_utf8"), F.regexp_extract_all("_text", F.lit(RECORD_RE), 0))
-    ).withColumn("_delim", detect_delimiter(F.get(F.col("_recs"), 0)))
-    split = recs.withColumn(
-        "_fields",
-        F.filter(
-            F.transform("_recs", lambda r: _split(r, F.col("_delim"))),
-            lambda f: (F.size(f) > 1) | (F.trim(F.regexp_replace(F.get(f, 0), r"\s", " ")) != ""),
-        ),
-    )
-    header = F.get(F.col("_fields"), 0)
-    width = F.size(header)
-    data = F.slice("_fields", 2, F.greatest(F.size("_fields") - 1, F.lit(0)))
-    too_long = F.exists(data, lambda r: F.size(r) > width)
-    readable = F.col("_nonempty") & F.col("_utf8") & (F.size("_fields") > 0) & F.coalesce(~too_long, F.lit(True))
     reason = (
         F.when(~F.col("_nonempty"), F.lit("empty"))
         .when(~F.col("_utf8"), F.lit("invalid_utf8"))
-        .when(F.size("_fields") == 0, F.lit("no_header"))
-        .when(too_long, F.lit("record_longer_than_header"))
-    )
-    padded = F.transform(
-        data,
-        lambda r: F.transform(F.sequence(F.lit(0), width - 1), lambda i: null_token(F.get(r, i))),
     )
-    return split.select(
+
+    def from_records(recs: Column) -> Column:
+        return let(F.struct(recs.alias("r"), detect_delimiter(F.get(recs, 0)).alias("d")), from_delimited)
+
+    def from_delimited(b: Column) -> Column:
+        fields = F.filter(
+            F.transform(b["r"], lambda r: _split(r, b["d"])),
+            lambda f: (F.size(f) > 1) | (F.trim(F.regexp_replace(F.get(f, 0), r"\s", " ")) != ""),
+        )
+        return let(F.struct(b["d"].alias("delim"), fields.alias("fa")), from_fields)
+
+    def from_fields(s: Column) -> Column:
+        fa = s["fa"]
+        header = F.get(fa, 0)
+        width = F.size(header)
+        data = F.slice(fa, 2, F.greatest(F.size(fa) - 1, F.lit(0)))
+        too_long = F.exists(data, lambda r: F.size(r) > width)
+        readable = (F.size(fa) > 0) & F.coalesce(~too_long, F.lit(True))
+        padded = F.transform(
+            data, lambda r: F.transform(F.sequence(F.lit(0), width - 1), lambda i: null_token(F.get(r, i)))
+        )
+        return F.struct(
+            s["delim"].alias("delim"),
+            header.alias("raw_names"),
+            normalize_names(header).alias("names"),
+            readable.alias("ok"),
+            F.when(F.size(fa) == 0, F.lit("no_header")).when(too_long, F.lit("record_longer_than_header")).alias("why"),
+            padded.alias("records"),
+        )
+
+    rec_list = F.regexp_extract_all("_text", F.lit(RECORD_RE), 0)
+    parsed = decoded.withColumn("_p", F.when(F.col("_utf8") & F.col("_nonempty"), let(rec_list, from_records)))
+    readable = F.col("_nonempty") & F.col("_utf8") & F.coalesce(F.col("_p.ok"), F.lit(False))
+    return parsed.select(
         "object_key",
         "last_modified",
         "n_bytes",
-        F.col("_delim").alias("delimiter"),
-        F.when(readable, header).alias("raw_names"),
-        F.when(readable, normalize_names(header)).alias("names"),
+        F.col("_p.delim").alias("delimiter"),
+        F.when(readable, F.col("_p.raw_names")).alias("raw_names"),
+        F.when(readable, F.col("_p.names")).alias("names"),
         readable.alias("readable"),
-        F.when(~readable, reason).alias("reason"),
-        F.when(readable, padded).alias("records"),
+        F.when(~readable, F.coalesce(reason, F.col("_p.why"))).alias("reason"),
+        F.when(readable, F.col("_p.records")).alias("records"),
     )
 
 
+def let(value: Column, fn) -> Column:
+    """Evaluate ``value`` once and pass it to ``fn`` as a lambda variable.
+
+    Lambdas that refer to an outer column may have that column's whole
+    expression inlined and re-evaluated for every element; binding it
+    through a one-element array keeps each file's work linear.
+    """
+    return F.get(F.transform(F.array(value), fn), 0)
+
+
 # Whole numbers (fitting 64 bits is checked by a cast), decimals with an
 # optional exponent, and the boolean spellings the reader accepts.
 INT_RE = r"^[+-]?[0-9]+$"

@@ -29,9 +29,8 @@ def listing_from_path(spark: SparkSession, root: str, glob: str | None = None) -
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     files = reader.load(root).select("path", "modificationTime", "length")
-    prefix = root.rstrip("/") + "/"
     return files.select(
-        F.regexp_replace(F.col("path"), r"^.*?" + _quote(prefix.split("://")[-1].lstrip("/")), "").alias("object_key"),
+        _relative(F.col("path"), root).alias("object_key"),
         F.col("modificationTime").alias("last_modified"),
         F.col("length").alias("size_bytes"),
         F.lit(None).cast("string").alias("etag"),
@@ -101,3 +100,22 @@ def loose_parquet(listing: DataFrame, prefix: str = "landing/parquet/") -> DataF
     ``.PARQUET`` counts and ``.parquet.crc`` or ``_SUCCESS`` do not.
     """
     return latest_objects(under(listing, prefix).filter(paths.is_parquet("object_key")))
+
+
+def _relative(path: F.Column, root: str) -> F.Column:
+    """A file path relative to ``root`` (scheme and authority ignored)."""
+    tail = root.rstrip("/").split("://")[-1].lstrip("/")
+    return F.regexp_extract(path, r"^.*?" + _quote(tail) + r"/(.*)$", 1)
+
+
+def payloads_from_path(spark: SparkSession, root: str) -> DataFrame:
+    """Every file under ``root`` as ``object_key, last_modified, content``.
+
+    The shape the ingest reads; keys are relative to ``root``.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    return files.select(
+        _relative(F.col("path"), root).alias("object_key"),
+        F.col("modificationTime").alias("last_modified"),
+        "content",
+    )
