@@ -51,7 +51,7 @@ class Warehouse:
     # ----- catalog state -----
     def _entry(self, logical: str):
         phys = physical_table_name(logical)
-        if not self.spark.catalog.tableExists(phys, self.namespace):
+        if not self.spark.catalog.tableExists(f"{quote(self.namespace)}.{quote(phys)}"):
             return None
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.ident(logical)}").collect()
         info = {r["col_name"]: r["data_type"] for r in rows}

@@ -36,3 +36,11 @@ def daily_arrivals_madrid(spark: SparkSession, root: str, warehouse_root: str |
     wh = Warehouse(spark, warehouse_root or new_work_dir(spark, "arrivals"))
     load_stamped(spark, read_table_file(spark, root, "events"), wh, "events", "ts")
     return spark.sql(DAILY_ARRIVALS_SQL.format(table=wh.ident("events")))
+
+# The same answer straight from the events table, for checking.
+DAILY_ARRIVALS_ORACLE_SQL = """
+SELECT year(l) AS year, month(l) AS month, day(l) AS day,
+       count(*) AS n_rows, sum(value::decimal(18,2))::double AS total_value
+FROM (SELECT *, timezone('Europe/Madrid', timezone('UTC', ts)) AS l FROM events WHERE ts IS NOT NULL)
+GROUP BY ALL
+"""

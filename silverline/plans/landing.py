@@ -60,3 +60,19 @@ def approx_events_per_producer(rows: DataFrame, lg_k: int = 14) -> DataFrame:
 
 def approx_distinct_events_per_producer(spark: SparkSession, root: str) -> DataFrame:
     return approx_events_per_producer(_rows(spark, root))
+
+
+PRODUCER_HOURLY_READINGS_SQL = """
+SELECT producer, metric, date_trunc('hour', emitted_at) AS hour, count(*) AS rows,
+       count(r) AS readings, avg(r) AS avg_reading, min(r) AS min_reading, max(r) AS max_reading
+FROM (SELECT *, CASE WHEN isnan(reading) THEN NULL ELSE reading END AS r
+      FROM parquet_rows WHERE emitted_at IS NOT NULL)
+GROUP BY ALL
+"""
+
+LANDING_DUPLICATE_EVENTS_SQL = """
+SELECT event_id, count(*) AS rows, count(DISTINCT file_key) AS files, count(DISTINCT producer) AS producers,
+       min(emitted_at) AS first_emitted, max(emitted_at) AS last_emitted
+FROM parquet_rows WHERE event_id IS NOT NULL
+GROUP BY event_id HAVING count(*) >= 2
+"""

@@ -44,3 +44,12 @@ def ledger_reconcile(spark: SparkSession, root: str) -> DataFrame:
     runs = _runs(spark, root)
     listed = L.ingest_versions(read_table_file(spark, root, "bucket_objects"))
     return led.reconcile(listed, runs)
+
+
+RUN_STATUS_SUMMARY_SQL = """
+SELECT status, count(*) AS runs, count(DISTINCT run_key) AS run_keys,
+       sum(rows_appended) AS rows_appended,
+       avg(CASE WHEN ended_at IS NOT NULL THEN (epoch_us(ended_at) - epoch_us(started_at)) / 1e6 END)::double AS avg_s,
+       max(CASE WHEN ended_at IS NOT NULL THEN (epoch_us(ended_at) - epoch_us(started_at)) / 1e6 END)::double AS max_s
+FROM sensor_runs GROUP BY status
+"""

@@ -448,3 +448,40 @@ def group_touched(dest: DataFrame) -> DataFrame:
 def touched_partitions(spark: SparkSession, root: str, max_files: int = 500) -> DataFrame:
     loose = L.loose_parquet(_listing(spark, root), LANDING_PREFIX)
     return group_touched(hour_destinations(first_files(loose, max_files)))
+
+
+# Reference SQL (DuckDB or Spark SQL over the tables as views) for the
+# reports above, used to check them.
+LIST_FILES_SQL = """
+SELECT object_key, max(last_modified) AS last_modified,
+       max_by(size_bytes, last_modified) AS size_bytes,
+       max_by(etag, last_modified) AS etag,
+       count(DISTINCT last_modified) AS versions
+FROM bucket_objects WHERE NOT ends_with(object_key, '/')
+GROUP BY object_key
+"""
+
+CLASSIFY_FORMAT_SQL = """
+SELECT object_key, last_modified, fmt AS format,
+       coalesce(fmt IN ('xlsx', 'csv'), false) AS accepted,
+       CASE WHEN fmt IS NULL THEN 'unknown_format' WHEN fmt = 'xls' THEN 'no_decoder' END AS reason
+FROM (SELECT DISTINCT object_key, last_modified,
+        CASE WHEN ends_with(lower(object_key), '.xlsx') THEN 'xlsx'
+             WHEN ends_with(lower(object_key), '.xls') THEN 'xls'
+             WHEN ends_with(lower(object_key), '.csv') THEN 'csv' END AS fmt
+      FROM bucket_objects
+      WHERE starts_with(object_key, 'ingest/') AND NOT ends_with(object_key, '/'))
+"""
+
+LATE_FILE_AUDIT_SQL = """
+WITH v AS (
+  SELECT object_key, last_modified, min(first_listed_at) AS fla
+  FROM bucket_objects WHERE NOT ends_with(object_key, '/')
+  GROUP BY object_key, last_modified)
+SELECT CASE WHEN strpos(object_key, '/') > 0 THEN split_part(object_key, '/', 1) || '/' ELSE object_key END AS zone,
+       count(*) AS versions,
+       count(*) FILTER (WHERE epoch_us(fla) - epoch_us(last_modified) > 60000000) AS late,
+       max((epoch_us(fla) - epoch_us(last_modified)) / 1e6)::double AS max_lag_s
+FROM v GROUP BY 1
+"""
+

@@ -109,3 +109,31 @@ def write_minute_partitions(spark: SparkSession, root: str, out: str | None = No
     return write_minute_dataset(stamped, path)
 
 
+
+
+# Distinct sales: one row per lower-cased id, the earliest copy kept.
+_DISTINCT_SALES_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY lower(id_transaccion)
+      ORDER BY received_at, source_file, id_transaccion NULLS FIRST, id_producto NULLS FIRST, id_cliente NULLS FIRST,
+               fecha_evento NULLS FIRST, cantidad NULLS FIRST, precio_unitario NULLS FIRST, descuento NULLS FIRST,
+               coste_envio NULLS FIRST, region NULLS FIRST, metodo_pago NULLS FIRST) AS rn
+  FROM registros) WHERE rn = 1
+"""
+
+CUSTOMER_SPEND_SUMMARY_SQL = f"""
+SELECT id_cliente, count(*) AS sales, sum(a) AS spend, avg(a) AS avg_amount,
+       min(fecha_evento) AS first_at, max(fecha_evento) AS last_at
+FROM (SELECT *, cantidad * precio_unitario * (1 - descuento) AS a FROM ({_DISTINCT_SALES_SQL}))
+WHERE id_cliente IS NOT NULL GROUP BY id_cliente
+"""
+
+EVENT_LATENESS_PROFILE_SQL = """
+WITH b AS (
+  SELECT CASE WHEN fecha_evento IS NULL THEN 'unknown'
+              WHEN d < 0 THEN 'negative' WHEN d < 3600 THEN '<1h' WHEN d < 86400 THEN '1h-1d'
+              WHEN d < 604800 THEN '1d-7d' WHEN d < 2592000 THEN '7d-30d' ELSE '>=30d' END AS bucket
+  FROM (SELECT fecha_evento,
+          epoch(timezone('Europe/Madrid', received_at)::timestamp) - epoch(fecha_evento) AS d FROM registros))
+SELECT bucket, count(*) AS rows, count(*) / (SELECT count(*) FROM registros) AS share FROM b GROUP BY bucket
+"""

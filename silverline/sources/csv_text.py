@@ -38,18 +38,18 @@ DELIMITERS = (",", "\t", ";", "|")
 # stopping at a line break outside quotes. Possessive quantifiers keep the
 # match linear in the record length.
 RECORD_RE = r'(?:[^"\r\n]++|"(?:[^"]++|"")*+"?)++'
-QUOTED_RE = r'"(?:[^"]|"")*"'
+QUOTED_RE = r'"(?:[^"]++|"")*+"'
 
 
 def _field_re(d: str) -> str:
     e = "\\t" if d == "\t" else "\\" + d
-    return f'{e}("(?:[^"]|"")*+"[^{e}]*+|[^{e}]*+)'
+    return f'{e}("(?:[^"]++|"")*+"[^{e}]*+|[^{e}]*+)'
 
 
 def _unquote(f: Column) -> Column:
-    inner = F.regexp_extract(f, r'(?s)^"((?:[^"]|"")*)"(.*)$', 1)
-    rest = F.regexp_extract(f, r'(?s)^"(?:[^"]|"")*"(.*)$', 1)
-    closed = f.rlike(r'(?s)^"(?:[^"]|"")*".*$')
+    inner = F.regexp_extract(f, r'(?s)^"((?:[^"]++|"")*+)"(.*)$', 1)
+    rest = F.regexp_extract(f, r'(?s)^"(?:[^"]++|"")*+"(.*)$', 1)
+    closed = f.rlike(r'(?s)^"(?:[^"]++|"")*+".*$')
     return F.when(closed, F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(f)
 
 
