@@ -161,10 +161,11 @@ def parse(payloads: DataFrame) -> DataFrame:
     )
 
 
-EMPTY_CELL = F.struct(
-    F.lit(None).cast("string").alias("text"), F.lit(None).cast("double").alias("number"),
-    F.lit(None).cast("timestamp_ntz").alias("moment"), F.lit(False).alias("is_date"),
-)
+def _empty_cell() -> Column:
+    return F.struct(
+        F.lit(None).cast("string").alias("text"), F.lit(None).cast("double").alias("number"),
+        F.lit(None).cast("timestamp_ntz").alias("moment"), F.lit(False).alias("is_date"),
+    )
 
 
 def _cell_value(c: Column, ctx: Column) -> Column:
@@ -242,7 +243,7 @@ def _from_layout(lay: Column) -> Column:
 
     def aligned(cells: Column) -> Column:
         placed = F.map_from_entries(F.transform(F.coalesce(cells, F.array()), lambda x: F.struct(x["col"], x["cell"])))
-        return let(placed, lambda m: F.transform(cols, lambda i: F.coalesce(F.element_at(m, i), EMPTY_CELL)))
+        return let(placed, lambda m: F.transform(cols, lambda i: F.coalesce(F.element_at(m, i), _empty_cell())))
 
     records = F.when(
         lay["last_r"] > lay["hdr_r"],
