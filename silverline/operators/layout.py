@@ -125,6 +125,15 @@ def organize(
     """
     if not loose_paths:
         return spark.createDataFrame([], "year int, month string, day string, hour string, moved bigint")
+    if _has_data(spark, staging_root.rstrip("/") + "/_SUCCESS"):
+        # A staged result of the same batch is complete: only the swap is
+        # repeated, so a retried batch never adds its rows twice.
+        staged = spark.read.option("mergeSchema", "true").parquet(staging_root)
+        data_schema = T.StructType([f for f in staged.schema.fields if f.name not in HOUR_COLUMNS])
+        replace_partitions(staging_root, dataset_root, spark, data_schema)
+        return read_hourly(spark, staging_root, data_schema).groupBy(*HOUR_COLUMNS).agg(
+            F.lit(None).cast("bigint").alias("moved")
+        ).withColumn("year", F.col("year").cast("int"))
     loose = spark.read.option("mergeSchema", "true").parquet(*loose_paths)
     loose = loose.drop(*[c for c in loose.columns if c.lower() in HOUR_COLUMNS])
     placed = loose.withColumns(tparts.hour_partition(F.col("_metadata.file_modification_time"))).withColumn(

@@ -120,6 +120,7 @@ def ingest(
     tz: str = MADRID,
     stop_hook=None,
     max_versions: int = 100_000,
+    order_cols: tuple[str, ...] = ("last_modified", "object_key"),
 ) -> IngestResult:
     """Load every new file version into its table and report the outcomes.
 
@@ -128,10 +129,14 @@ def ingest(
     ``done``: versions already ingested elsewhere (skipped, no report row).
     ``stop_hook(stage, table, rows, warehouse, batch_id)`` may raise
     ``IngestStopped`` to stop the run at a table write.
+    ``order_cols``: the order in which versions are handled (it decides
+    which version of a new table defines its columns); extra columns named
+    here must be present in ``versions``.
     """
     wh = Warehouse(spark, warehouse_root, namespace)
     ledger = Ledger(spark, warehouse_root)
-    v = versions.select("object_key", "last_modified").distinct()
+    extra = [c for c in order_cols if c not in ("object_key", "last_modified")]
+    v = versions.select("object_key", "last_modified", *extra).dropDuplicates(["object_key", "last_modified"])
     skip = [d.select("object_key", "last_modified") for d in (done, ledger.handled()) if d is not None]
     for s in skip:
         v = v.join(s, ["object_key", "last_modified"], "left_anti")
@@ -160,7 +165,7 @@ def ingest(
         .join(types, ["object_key", "last_modified"], "left")
         .withColumn("types", F.coalesce("types", F.transform("names", lambda x: F.lit("double"))))
     )
-    decided = _decide(meta, wh)
+    decided = _decide(meta, wh, list(order_cols))
     decided = decided.checkpoint(eager=True)
 
     schemas = decided.filter(F.col("defines")).select("table_name", "names", "types").collect()
@@ -204,7 +209,7 @@ def ingest(
     return IngestResult(report.drop("batch_id", "reason"), counts, views, batch_id, n_new)
 
 
-def _decide(meta: DataFrame, wh: Warehouse) -> DataFrame:
+def _decide(meta: DataFrame, wh: Warehouse, order_cols: list[str]) -> DataFrame:
     """Status of each version, in (last_modified, object_key) order per table.
 
     The first readable version of a table that does not exist yet defines
@@ -223,7 +228,7 @@ def _decide(meta: DataFrame, wh: Warehouse) -> DataFrame:
         lowered = F.transform(c, lambda x: F.lower(x))
         return F.array_sort(F.array_distinct(F.filter(lowered, lambda x: ~x.isin(*tparts.PARTS))))
 
-    w = Window.partitionBy("table_name").orderBy("last_modified", "object_key")
+    w = Window.partitionBy("table_name").orderBy(*order_cols)
     ok_format = F.col("format").isin("csv", "xlsx")
     readable = ok_format & F.coalesce(F.col("readable"), F.lit(False))
     m = meta.join(F.broadcast(known), "table_name", "left").withColumn("_readable", readable)
