@@ -137,3 +137,25 @@ WITH b AS (
           epoch(timezone('Europe/Madrid', received_at)::timestamp) - epoch(fecha_evento) AS d FROM registros))
 SELECT bucket, count(*) AS rows, count(*) / (SELECT count(*) FROM registros) AS share FROM b GROUP BY bucket
 """
+
+
+def upsert_transactions_by_id(spark: SparkSession, root: str, batches: int = 3, out: str | None = None) -> DataFrame:
+    """Merge workbook versions into a table keyed by id, in arrival order.
+
+    The versions are applied in ``batches`` groups by arrival; the middle
+    group is applied a second time to show that a repeat changes nothing.
+    """
+    from silverline.operators.ordering import global_row_number
+    from silverline.operators.upsert import KeyedSales
+
+    sales = _sales(spark, root)
+    table = KeyedSales(spark, out or new_work_dir(spark, "upsert"), buckets=16)
+    versions = global_row_number(sales.select("source_file", "received_at").distinct(), [F.col("received_at"), F.col("source_file")], "_n")
+    total = versions.count()
+    tagged = sales.join(versions, ["source_file", "received_at"]).withColumn(
+        "_b", F.floor((F.col("_n") - 1) * batches / F.lit(max(total, 1))).cast("int")
+    ).checkpoint()
+    order = list(range(batches)) + ([1] if batches > 2 else [])
+    for b in order:
+        table.merge(tagged.filter(F.col("_b") == b).drop("_n", "_b"), b + 1)
+    return table.table()
