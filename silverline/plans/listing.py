@@ -485,3 +485,44 @@ SELECT CASE WHEN strpos(object_key, '/') > 0 THEN split_part(object_key, '/', 1)
 FROM v GROUP BY 1
 """
 
+
+PATH_PARTS_SQL = """
+SELECT object_key, b AS base_name, left(b, length(b) - length(e)) AS stem, e AS extension
+FROM (SELECT object_key, b, coalesce(regexp_extract(b, '^\\.*[^.].*(\\.[^.]*)$', 1), '') AS e
+      FROM (SELECT DISTINCT object_key, regexp_extract(object_key, '([^/]*)$', 1) AS b FROM bucket_objects))
+"""
+
+TABLE_NAME_SQL = """
+SELECT object_key, lower(regexp_replace(left(b, length(b) - length(e)), '[^\\p{L}\\p{N}]', '_', 'g')) AS table_name
+FROM (SELECT object_key, b, coalesce(regexp_extract(b, '^\\.*[^.].*(\\.[^.]*)$', 1), '') AS e
+      FROM (SELECT DISTINCT object_key, regexp_extract(object_key, '([^/]*)$', 1) AS b FROM bucket_objects
+            WHERE starts_with(object_key, 'ingest/') AND NOT ends_with(object_key, '/')))
+"""
+
+VERSION_KEY_SQL = """
+SELECT DISTINCT object_key, last_modified,
+       CASE WHEN epoch_us(last_modified) % 1000000 = 0 THEN strftime(last_modified AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S')
+            ELSE strftime(last_modified AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%f') END || '+00:00|' || object_key AS run_key
+FROM bucket_objects WHERE starts_with(object_key, 'ingest/') AND NOT ends_with(object_key, '/')
+"""
+
+STORAGE_BY_ZONE_SQL = """
+WITH v AS (SELECT object_key, last_modified, max(size_bytes) AS size_bytes FROM bucket_objects GROUP BY ALL),
+latest AS (SELECT object_key, max_by(size_bytes, last_modified) AS size_bytes, count(*) AS versions FROM v GROUP BY object_key)
+SELECT CASE WHEN strpos(object_key, '/') > 0 THEN split_part(object_key, '/', 1) || '/' ELSE object_key END AS zone,
+       CASE WHEN ends_with(object_key, '/') THEN '/'
+            ELSE lower(coalesce(regexp_extract(regexp_extract(object_key, '([^/]*)$', 1), '^\\.*[^.].*(\\.[^.]*)$', 1), '')) END AS extension,
+       count(*) AS objects, sum(versions) AS versions, sum(size_bytes) AS bytes
+FROM latest GROUP BY ALL
+"""
+
+SMALL_FILE_REPORT_SQL = """
+WITH v AS (SELECT object_key, last_modified, max(size_bytes) AS size_bytes FROM bucket_objects
+           WHERE starts_with(object_key, 'landing/parquet/') AND ends_with(lower(object_key), '.parquet') GROUP BY ALL),
+latest AS (SELECT object_key, max(last_modified) AS lm, max_by(size_bytes, last_modified) AS size_bytes FROM v GROUP BY object_key)
+SELECT year(lm AT TIME ZONE 'UTC')::int AS year, lpad(month(lm AT TIME ZONE 'UTC')::varchar, 2, '0') AS month,
+       lpad(day(lm AT TIME ZONE 'UTC')::varchar, 2, '0') AS day, lpad(hour(lm AT TIME ZONE 'UTC')::varchar, 2, '0') AS hour,
+       count(*) AS files, sum(size_bytes) AS bytes, count(*) FILTER (WHERE size_bytes < 1048576) AS small,
+       (sum(size_bytes) / count(*))::double AS avg_bytes
+FROM latest GROUP BY ALL
+"""

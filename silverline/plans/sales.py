@@ -159,3 +159,65 @@ def upsert_transactions_by_id(spark: SparkSession, root: str, batches: int = 3,
     for b in order:
         table.merge(tagged.filter(F.col("_b") == b).drop("_n", "_b"), b + 1)
     return table.table()
+
+_SALES_SQL = f"""
+SELECT *, cantidad * precio_unitario * (1 - descuento) AS amount,
+  CASE lower(regexp_replace(region, '^\\s+|\\s+$', '', 'g')) WHEN 'norte' THEN 'Norte' WHEN 'sur' THEN 'Sur'
+       WHEN 'este' THEN 'Este' WHEN 'oeste' THEN 'Oeste' WHEN 'centro' THEN 'Centro' END AS region_c,
+  CASE lower(regexp_replace(metodo_pago, '^\\s+|\\s+$', '', 'g')) WHEN 'tarjeta' THEN 'Tarjeta' WHEN 'paypal' THEN 'PayPal'
+       WHEN 'transferencia' THEN 'Transferencia' END AS method_c
+FROM ({_DISTINCT_SALES_SQL})
+"""
+
+REVENUE_BY_REGION_MONTH_SQL = f"""
+SELECT region_c AS region, year(fecha_evento)::int AS year, month(fecha_evento)::int AS month,
+       count(*) AS sales, sum(cantidad) AS units, sum(amount)::double AS revenue
+FROM ({_SALES_SQL}) WHERE fecha_evento IS NOT NULL GROUP BY ALL
+"""
+
+PAYMENT_METHOD_SHARE_SQL = f"""
+WITH p AS (SELECT method_c AS metodo_pago, count(*) AS sales, sum(amount) AS revenue FROM ({_SALES_SQL}) GROUP BY ALL)
+SELECT metodo_pago, sales, sales / sum(sales) OVER () AS sale_share, revenue, revenue / sum(revenue) OVER () AS revenue_share FROM p
+"""
+
+DAILY_REVENUE_ROLLING_7D_SQL = f"""
+WITH d AS (SELECT fecha_evento::date AS day, count(*) AS sales, coalesce(sum(amount), 0)::double AS revenue
+           FROM ({_SALES_SQL}) WHERE fecha_evento IS NOT NULL GROUP BY ALL)
+SELECT day, sales, revenue,
+       sum(revenue) OVER (ORDER BY day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS rolling_7d
+FROM d
+"""
+
+CUSTOMER_PURCHASE_GAPS_SQL = f"""
+SELECT lower(id_transaccion) AS id_transaccion, id_cliente, fecha_evento, prev_at,
+       (epoch(fecha_evento) - epoch(prev_at))::bigint AS gap_s
+FROM (SELECT *, lag(fecha_evento) OVER (PARTITION BY id_cliente ORDER BY fecha_evento, lower(id_transaccion)) AS prev_at
+      FROM ({_DISTINCT_SALES_SQL}) WHERE id_cliente IS NOT NULL AND fecha_evento IS NOT NULL)
+"""
+
+SALES_BY_ARRIVAL_DAY_MADRID_SQL = f"""
+WITH r AS (SELECT timezone('Europe/Madrid', received_at)::date AS day, count(*) AS rows FROM registros GROUP BY ALL),
+n AS (SELECT timezone('Europe/Madrid', received_at)::date AS day, count(*) AS new_sales,
+             coalesce(sum(amount), 0)::double AS new_revenue FROM ({_SALES_SQL}) GROUP BY ALL)
+SELECT r.day, r.rows, coalesce(n.new_sales, 0) AS new_sales, coalesce(n.new_revenue, 0)::double AS new_revenue
+FROM r LEFT JOIN n ON r.day = n.day
+"""
+
+NORMALIZE_SALES_TEXT_SQL = """
+SELECT 'region' AS column_name, region AS raw_value,
+  CASE lower(regexp_replace(region, '^\\s+|\\s+$', '', 'g')) WHEN 'norte' THEN 'Norte' WHEN 'sur' THEN 'Sur'
+       WHEN 'este' THEN 'Este' WHEN 'oeste' THEN 'Oeste' WHEN 'centro' THEN 'Centro' END AS clean_value, count(*) AS rows
+FROM registros GROUP BY ALL
+UNION ALL
+SELECT 'metodo_pago', metodo_pago,
+  CASE lower(regexp_replace(metodo_pago, '^\\s+|\\s+$', '', 'g')) WHEN 'tarjeta' THEN 'Tarjeta' WHEN 'paypal' THEN 'PayPal'
+       WHEN 'transferencia' THEN 'Transferencia' END, count(*)
+FROM registros GROUP BY ALL
+"""
+
+TOP_PRODUCTS_BY_REVENUE_SQL = f"""
+SELECT (row_number() OVER (ORDER BY revenue DESC, id_producto))::int AS rank, id_producto, revenue, sales
+FROM (SELECT id_producto, sum(amount) AS revenue, count(*) AS sales FROM ({_SALES_SQL})
+      WHERE id_producto IS NOT NULL GROUP BY id_producto HAVING sum(amount) IS NOT NULL)
+ORDER BY rank LIMIT 10
+"""

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("bucket_objects", "ingest_payloads", "parquet_rows", "registros", "sensor_runs", "view_specs", "events", "orders", "lineitem")
@@ -22,14 +24,18 @@ def duck(sql: str, root: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None or (isinstance(v, float) and math.isnan(v)):
+    if v is None or (not isinstance(v, (list, tuple, np.ndarray, dict)) and pd.isna(v)):
         return None
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm(x) for x in (v.tolist() if isinstance(v, np.ndarray) else v))
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime().replace(tzinfo=None)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return v.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None)
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         return round(v, 6)
     if hasattr(v, "item"):
