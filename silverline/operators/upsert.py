@@ -76,7 +76,9 @@ class KeyedSales:
             old = old.join(F.broadcast(touched), "bucket", "left_semi").drop("versions")
             merged = old.unionByName(won)
         best = merged.groupBy("bucket", "id_l").agg(F.max_by(F.struct(*S.COLUMNS), order).alias("r")).select("bucket", "id_l", "r.*")
-        counts = self.spark.read.parquet(f"{self.root}/id_versions").filter(F.col("batch_id") <= batch_id).groupBy("id_l").agg(
+        counts = self.spark.read.parquet(f"{self.root}/id_versions").join(
+            best.select("id_l"), "id_l", "left_semi"
+        ).select("id_l", *VERSION).distinct().groupBy("id_l").agg(
             F.count("*").alias("versions")
         )
         out = best.join(counts, "id_l", "left").withColumn("versions", F.coalesce("versions", F.lit(0)).cast("bigint"))

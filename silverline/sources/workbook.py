@@ -179,7 +179,10 @@ def _cell_value(c: Column, ctx: Column) -> Column:
         .when(kind == "str", raw)
         .when(kind == "b", F.when(raw == "1", F.lit("TRUE")).otherwise(F.lit("FALSE")))
     )
-    micros = F.round(number * F.lit(86_400_000_000.0)).cast("bigint")
+    # Whole days and the day fraction are converted apart: at today's serials
+    # the product with 86,400,000,000 would lose the last microsecond.
+    days = F.floor(number)
+    micros = days.cast("bigint") * F.lit(86_400_000_000) + F.round((number - days) * F.lit(86_400_000_000.0)).cast("bigint")
     moment = F.when(number.isNotNull() & is_date_style, F.timestamp_add("MICROSECOND", micros, ctx["epoch"]))
     iso_moment = F.when(kind == "d", raw.try_cast("timestamp_ntz"))
     is_date = (number.isNotNull() & is_date_style) | iso_moment.isNotNull()
