@@ -44,3 +44,25 @@ SELECT year(l) AS year, month(l) AS month, day(l) AS day,
 FROM (SELECT *, timezone('Europe/Madrid', timezone('UTC', ts)) AS l FROM events WHERE ts IS NOT NULL)
 GROUP BY ALL
 """
+
+
+# A sample user query: units and revenue per Madrid arrival month, with a
+# named parameter.
+SAMPLE_USER_SQL = """
+SELECT year, month, count(*) AS rows, sum(cantidad) AS units,
+       sum(cantidad * precio_unitario * (1 - descuento)) AS gross_revenue
+FROM silver.registros
+WHERE cantidad >= :min_units
+GROUP BY year, month
+"""
+
+
+def run_sql(spark: SparkSession, root: str, sql: str = SAMPLE_USER_SQL, args: dict | None = None,
+            warehouse_root: str | None = None) -> DataFrame:
+    """Load the sales rows as ``silver.registros`` and run user SQL on them."""
+    from silverline.operators.tables import run_sql as run
+
+    prepare(spark)
+    wh = Warehouse(spark, warehouse_root or new_work_dir(spark, "sql"))
+    load_stamped(spark, read_table_file(spark, root, "registros"), wh, "registros", "received_at")
+    return run(spark, sql, {"min_units": 1} if args is None and ":min_units" in sql else args)

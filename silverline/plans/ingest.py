@@ -23,7 +23,11 @@ capped (``max_versions``) so that metadata stays bounded.
 
 from __future__ import annotations
 
+import logging
+import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -42,6 +46,16 @@ LEDGER_SCHEMA = (
 )
 
 
+log = logging.getLogger(__name__)
+
+
+@contextmanager
+def _phase(name: str):
+    start = time.time()
+    yield
+    log.info("ingest %s: %.2f s", name, time.time() - start)
+
+
 class IngestStopped(RuntimeError):
     """Raised by a stop hook to end a run early (used to test restarts)."""
 
@@ -121,6 +135,7 @@ def ingest(
     stop_hook=None,
     max_versions: int = 100_000,
     order_cols: tuple[str, ...] = ("last_modified", "object_key"),
+    parallel_tables: int = 8,
 ) -> IngestResult:
     """Load every new file version into its table and report the outcomes.
 
@@ -132,6 +147,7 @@ def ingest(
     ``order_cols``: the order in which versions are handled (it decides
     which version of a new table defines its columns); extra columns named
     here must be present in ``versions``.
+    ``parallel_tables``: how many table writes run at once.
     """
     wh = Warehouse(spark, warehouse_root, namespace)
     ledger = Ledger(spark, warehouse_root)
@@ -140,8 +156,9 @@ def ingest(
     skip = [d.select("object_key", "last_modified") for d in (done, ledger.handled()) if d is not None]
     for s in skip:
         v = v.join(s, ["object_key", "last_modified"], "left_anti")
-    v = v.checkpoint(eager=True)
-    n_new = v.count()
+    with _phase("new versions"):
+        v = v.checkpoint(eager=True)
+        n_new = v.count()
     if n_new > max_versions:
         raise ValueError(f"{n_new} new versions exceed max_versions={max_versions}; ingest in smaller batches")
     manifests, committed = ledger.batches()
@@ -153,7 +170,8 @@ def ingest(
     ledger.record_manifest(v, batch_id)
 
     content = payloads.select("object_key", "last_modified", "content").join(v, ["object_key", "last_modified"], "left_semi")
-    parsed = parse_payloads(content).checkpoint(eager=True)
+    with _phase("parse"):
+        parsed = parse_payloads(content).checkpoint(eager=True)
     types = column_types(parsed).groupBy("object_key", "last_modified").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("pos", "type"))), lambda x: x["type"]).alias("types")
     )
@@ -165,8 +183,9 @@ def ingest(
         .join(types, ["object_key", "last_modified"], "left")
         .withColumn("types", F.coalesce("types", F.transform("names", lambda x: F.lit("double"))))
     )
-    decided = _decide(meta, wh, list(order_cols))
-    decided = decided.checkpoint(eager=True)
+    with _phase("decide"):
+        decided = _decide(meta, wh, list(order_cols))
+        decided = decided.checkpoint(eager=True)
 
     schemas = decided.filter(F.col("defines")).select("table_name", "names", "types").collect()
     loaded = decided.filter(F.col("status") == "loaded").select("object_key", "last_modified", "table_name")
@@ -176,14 +195,16 @@ def ingest(
     # Stage the rows once, partitioned by table, so each table's write
     # reads only its own folder.
     staging = f"{ledger.root}/staging/batch_id={batch_id}-{uuid.uuid4().hex[:8]}"
-    rows.write.partitionBy("table_name").parquet(staging)
+    with _phase("stage rows"):
+        rows.write.partitionBy("table_name").parquet(staging)
     rows = spark.read.schema(rows.schema).parquet(staging)
     for r in schemas:
         fields = [T.StructField(n, T._parse_datatype_string(t)) for n, t in zip(r["names"], r["types"])]
         fields = [f for f in fields if f.name.lower() not in tparts.PARTS]
         wh.create(r["table_name"], T.StructType(fields + [T.StructField(p, T.LongType()) for p in tparts.PARTS]))
-    written = {}
-    for name in sorted(decided.filter(F.col("status") == "loaded").select("table_name").distinct().toPandas()["table_name"]):
+    names = sorted(decided.filter(F.col("status") == "loaded").select("table_name").distinct().toPandas()["table_name"])
+
+    def write_table(name: str) -> str:
         cols = wh.columns(name)
         src = rows.filter(F.col("table_name") == name)
         data = [
@@ -195,16 +216,28 @@ def ingest(
         if stop_hook:
             stop_hook("before", name, table_rows, wh, batch_id)
         wh.write_batch(name, table_rows, batch_id)
-        written[name] = 1
         if stop_hook:
             stop_hook("after", name, table_rows, wh, batch_id)
+        return name
+
+    with _phase("write tables"):
+        if stop_hook or parallel_tables <= 1:
+            written = [write_table(n) for n in names]
+        else:
+            # Each table is a small, independent job: submitting several at
+            # once keeps the executors busy instead of idling between jobs.
+            with ThreadPoolExecutor(max_workers=parallel_tables) as pool:
+                written = list(pool.map(write_table, names))
     outcomes = decided.select(
         "object_key", "last_modified", "format", "table_name", "status", "reason",
         F.when(F.col("status") == "loaded", F.coalesce("n_rows", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("rows"),
     )
-    ledger.commit(outcomes, batch_id)
-    views = refresh_views(spark, view_specs) if view_specs else []
-    counts = {name: wh.row_count(name) for name in written}
+    with _phase("commit"):
+        ledger.commit(outcomes, batch_id)
+    with _phase("views"):
+        views = refresh_views(spark, view_specs) if view_specs else []
+    with _phase("count rows"), ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
+        counts = dict(zip(written, pool.map(wh.row_count, written)))
     report = spark.read.schema(LEDGER_SCHEMA).parquet(f"{ledger.root}/ledger").filter(F.col("batch_id") == batch_id)
     return IngestResult(report.drop("batch_id", "reason"), counts, views, batch_id, n_new)
 
