@@ -143,12 +143,21 @@ def organize(
     touched = touched.checkpoint(eager=True)
     data_schema = T.StructType([f for f in placed.schema.fields if f.name not in HOUR_COLUMNS + ("_salt",)])
     all_rows = placed
-    if existing and _has_data(spark, dataset_root):
-        old_schema = spark.read.option("mergeSchema", "true").parquet(dataset_root).schema
+    # Only the touched partitions of the dataset are read, by explicit
+    # folder: their number is bounded by the files of one run, while the
+    # dataset itself grows without bound.
+    folders = [
+        f"{dataset_root.rstrip('/')}/year={r['year']}/month={r['month']}/day={r['day']}/hour={r['hour']}"
+        for r in touched.select(*HOUR_COLUMNS).collect()
+    ] if existing else []
+    folders = [f for f in folders if _has_data(spark, f)]
+    if folders:
+        old_schema = spark.read.option("mergeSchema", "true").option("basePath", dataset_root).parquet(*folders).schema
         merged = _merge_schemas(data_schema, old_schema)
-        old = read_hourly(spark, dataset_root, merged)
-        old = old.join(F.broadcast(touched.select(*HOUR_COLUMNS)), list(HOUR_COLUMNS), "left_semi").withColumn(
-            "_salt", files_per_partition_salt(files_per_partition)
+        old = (
+            spark.read.schema(hour_schema(merged)).option("mergeSchema", "true").option("basePath", dataset_root)
+            .parquet(*folders)
+            .withColumn("_salt", files_per_partition_salt(files_per_partition))
         )
         all_rows = placed.unionByName(old, allowMissingColumns=True)
         data_schema = merged
