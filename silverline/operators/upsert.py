@@ -5,8 +5,8 @@ Layout under ``root``:
 
 - ``rows/bucket=<b>``: one row per lower-cased id; ``b`` is a hash bucket of
   the id, so a batch rewrites only the buckets its ids fall in;
-- ``id_versions/batch_id=<n>``: the (id, version) pairs each batch held,
-  from which ``versions`` is counted (idempotent per batch);
+- ``id_versions/bucket=<b>/batch_id=<n>``: the (id, version) pairs each
+  batch held, from which ``versions`` is counted (idempotent per batch);
 - ``applied/batch_id=<n>``: the versions a batch applied, so a restart skips
   them.
 
@@ -61,24 +61,30 @@ class KeyedSales:
         n = versions.count()
         if n == 0:
             return 0
-        # 1. the (id, version) pairs of this batch
-        pairs = rows.select("id_l", *VERSION).distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        self._write(pairs, "id_versions", "batch_id")
+        # 1. the (id, version) pairs of this batch, by id bucket
+        pairs = rows.select("id_l", *VERSION).distinct().withColumn("bucket", self.bucket(F.col("id_l"))).withColumn(
+            "batch_id", F.lit(batch_id).cast("bigint")
+        )
+        pairs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch_id").parquet(
+            f"{self.root}/id_versions"
+        )
         # 2. per id, the winning row of this batch: newest version, then
         #    greatest values in column order
         order = F.struct("received_at", "source_file", *S.DATA_COLUMNS)
         won = rows.groupBy("id_l").agg(F.max_by(F.struct(*S.COLUMNS), order).alias("r"))
         won = won.select("id_l", "r.*").withColumn("bucket", self.bucket(F.col("id_l")))
-        touched = won.select("bucket").distinct()
-        old = self._read("rows")
+        # Only the touched buckets are read, by folder (at most ``buckets``).
+        touched = sorted(r[0] for r in won.select("bucket").distinct().collect())
         merged = won
-        if old is not None:
-            old = old.join(F.broadcast(touched), "bucket", "left_semi").drop("versions")
+        old_folders = [f for f in (f"{self.root}/rows/bucket={b}" for b in touched) if _exists(self.spark, f)]
+        if old_folders:
+            old = self.spark.read.option("basePath", f"{self.root}/rows").parquet(*old_folders).drop("versions")
             merged = old.unionByName(won)
         best = merged.groupBy("bucket", "id_l").agg(F.max_by(F.struct(*S.COLUMNS), order).alias("r")).select("bucket", "id_l", "r.*")
-        counts = self.spark.read.parquet(f"{self.root}/id_versions").join(
-            best.select("id_l"), "id_l", "left_semi"
-        ).select("id_l", *VERSION).distinct().groupBy("id_l").agg(
+        pair_folders = [f"{self.root}/id_versions/bucket={b}" for b in touched]
+        counts = self.spark.read.option("basePath", f"{self.root}/id_versions").parquet(*pair_folders).select(
+            "id_l", *VERSION
+        ).distinct().groupBy("id_l").agg(
             F.count("*").alias("versions")
         )
         out = best.join(counts, "id_l", "left").withColumn("versions", F.coalesce("versions", F.lit(0)).cast("bigint"))
