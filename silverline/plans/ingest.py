@@ -285,3 +285,13 @@ def _decide(meta: DataFrame, wh: Warehouse, order_cols: list[str]) -> DataFrame:
     return m.withColumn("reason", status_reason).withColumn(
         "status", F.when(F.col("reason").isNull(), F.lit("loaded")).otherwise(F.lit("rejected"))
     ).withColumn("defines", F.coalesce(is_first, F.lit(False)))
+
+
+def ingest_folder(spark: SparkSession, root: str, warehouse_root: str, namespace: str = "silver",
+                  view_specs: list | None = None, **options) -> IngestResult:
+    """Ingest every new file under ``root`` (keys relative to it)."""
+    from silverline.sources.listing import payloads_from_path
+
+    payloads = payloads_from_path(spark, root)
+    return ingest(spark, payloads.select("object_key", "last_modified"), payloads, warehouse_root, namespace,
+                  view_specs=view_specs, **options)

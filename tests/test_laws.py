@@ -111,3 +111,35 @@ def test_rebuilt_versions_add_each_row_once(spark, sf01):
     infl = parsing.workbook_reappend_inflation(spark, sf01)
     j = per_key.join(infl, "object_key").collect()
     assert j and all(r["n"] == r["ids"] == r["distinct_ids"] for r in j)
+
+
+def test_folder_pipelines_run_twice_without_repeats(spark, tmp_path):
+    import datetime as dt
+
+    from silverline.plans.ingest import ingest_folder
+    from silverline.plans.organize import organize_landing
+
+    # Made-up landing files for the test: two hours, three files.
+    landing = tmp_path / "landing"
+    for name, hour in (("a/p.parquet", 1), ("b/p.parquet", 1), ("c/q.PARQUET", 2)):
+        path = landing / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        spark.range(5).withColumn("v", F.lit(name)).toPandas().to_parquet(path)
+        t = dt.datetime(2024, 10, 27, hour, 30, tzinfo=dt.timezone.utc).timestamp()
+        os.utime(path, (t, t))
+    dataset, work = str(tmp_path / "hourly"), str(tmp_path / "work")
+    touched = organize_landing(spark, str(landing), dataset, work).collect()
+    assert sorted(r["files"] for r in touched) == [1, 2]
+    assert organize_landing(spark, str(landing), dataset, work).count() == 0
+    stats = {(r["hour"], r["files"], r["rows"]) for r in spark.read.parquet(dataset).groupBy("hour").agg(
+        F.countDistinct("_metadata.file_path").alias("files"), F.count("*").alias("rows")).collect()}
+    assert stats == {(1, 1, 10), (2, 1, 5)}
+
+    # Made-up CSV drop for the test.
+    drop = tmp_path / "drop"
+    (drop / "x").mkdir(parents=True)
+    (drop / "x" / "Ventas Año.csv").write_bytes(b"id;valor\n1;2.5\n2;NA\n")
+    wh = str(tmp_path / "wh")
+    first = ingest_folder(spark, str(drop), wh)
+    assert first.tables == {"ventas_año": 2}
+    assert ingest_folder(spark, str(drop), wh).new_versions == 0
