@@ -18,7 +18,8 @@ One call handles every new file version:
 7. views are refreshed and each table's row count is reported.
 
 Only per-version and per-table metadata reaches the driver; a batch is
-capped (``max_versions``) so that metadata stays bounded.
+capped (``max_versions``, oldest first) so that metadata stays bounded, and
+the versions beyond the cap are left for the next call.
 """
 
 from __future__ import annotations
@@ -67,6 +68,7 @@ class IngestResult:
     views: list = field(default_factory=list)
     batch_id: int | None = None
     new_versions: int = 0
+    remaining: int = 0
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -159,8 +161,12 @@ def ingest(
     with _phase("new versions"):
         v = v.checkpoint(eager=True)
         n_new = v.count()
+    remaining = 0
     if n_new > max_versions:
-        raise ValueError(f"{n_new} new versions exceed max_versions={max_versions}; ingest in smaller batches")
+        # The oldest versions go first; the rest wait for the next call.
+        # A top-k keeps at most max_versions rows per task.
+        v = v.orderBy(*order_cols).limit(max_versions).checkpoint(eager=True)
+        remaining, n_new = n_new - max_versions, max_versions
     manifests, committed = ledger.batches()
     pending = sorted(manifests - committed)
     batch_id = pending[0] if pending else max(manifests | committed | {0}) + 1
@@ -239,7 +245,7 @@ def ingest(
     with _phase("count rows"), ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
         counts = dict(zip(written, pool.map(wh.row_count, written)))
     report = spark.read.schema(LEDGER_SCHEMA).parquet(f"{ledger.root}/ledger").filter(F.col("batch_id") == batch_id)
-    return IngestResult(report.drop("batch_id", "reason"), counts, views, batch_id, n_new)
+    return IngestResult(report.drop("batch_id", "reason"), counts, views, batch_id, n_new, remaining)
 
 
 def _decide(meta: DataFrame, wh: Warehouse, order_cols: list[str]) -> DataFrame:

@@ -128,12 +128,18 @@ def test_folder_pipelines_run_twice_without_repeats(spark, tmp_path):
         t = dt.datetime(2024, 10, 27, hour, 30, tzinfo=dt.timezone.utc).timestamp()
         os.utime(path, (t, t))
     dataset, work = str(tmp_path / "hourly"), str(tmp_path / "work")
+    # An existing partition no file goes to: its file must stay as it is.
+    old = tmp_path / "hourly" / "year=2023" / "month=01" / "day=01" / "hour=00"
+    old.mkdir(parents=True)
+    spark.range(3).withColumn("v", F.lit("old")).toPandas().to_parquet(old / "part-old.parquet")
+    before = sorted(os.listdir(old))
     touched = organize_landing(spark, str(landing), dataset, work).collect()
+    assert sorted(os.listdir(old)) == before
     assert sorted(r["files"] for r in touched) == [1, 2]
     assert organize_landing(spark, str(landing), dataset, work).count() == 0
     stats = {(r["hour"], r["files"], r["rows"]) for r in spark.read.parquet(dataset).groupBy("hour").agg(
         F.countDistinct("_metadata.file_path").alias("files"), F.count("*").alias("rows")).collect()}
-    assert stats == {(1, 1, 10), (2, 1, 5)}
+    assert stats == {(1, 1, 10), (2, 1, 5), (0, 1, 3)}
 
     # Made-up CSV drop for the test.
     drop = tmp_path / "drop"
