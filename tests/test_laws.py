@@ -149,3 +149,27 @@ def test_folder_pipelines_run_twice_without_repeats(spark, tmp_path):
     first = ingest_folder(spark, str(drop), wh)
     assert first.tables == {"ventas_año": 2}
     assert ingest_folder(spark, str(drop), wh).new_versions == 0
+
+
+def test_capped_batches_converge_to_one_run(spark, data_dir):
+    from silverline.operators import ledger as led
+    from silverline.operators.tables import Warehouse
+    from silverline.plans.ingest import ingest
+    from silverline.session import read_table_file
+    from silverline.sources import listing as L
+
+    root = os.path.join(data_dir, "sf0.001")
+    versions = L.ingest_versions(read_table_file(spark, root, "bucket_objects"))
+    payloads = read_table_file(spark, root, "ingest_payloads")
+    done = led.done_versions(read_table_file(spark, root, "sensor_runs"))
+    wh = new_work_dir(spark, "capped")
+    runs = 0
+    while True:
+        res = ingest(spark, versions, payloads, wh, done=done, max_versions=3)
+        runs += 1
+        if res.remaining == 0:
+            break
+    assert runs > 1
+    once = {r["table_name"]: r["rows"] for r in ingest_jobs.table_row_count(spark, root).collect()}
+    w = Warehouse(spark, wh)
+    assert {t: w.row_count(t) for t in once} == once
