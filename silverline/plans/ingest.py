@@ -178,22 +178,30 @@ def ingest(
     content = payloads.select("object_key", "last_modified", "content").join(v, ["object_key", "last_modified"], "left_semi")
     with _phase("parse"):
         parsed = parse_payloads(content).checkpoint(eager=True)
-    types = column_types(parsed).groupBy("object_key", "last_modified").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("pos", "type"))), lambda x: x["type"]).alias("types")
-    )
     meta = (
         v.withColumn("format", paths.file_format("object_key"))
         .withColumn("table_name", paths.table_name("object_key"))
         .join(parsed.select("object_key", "last_modified", "readable", "reason", "names", F.size("records").alias("n_rows")),
               ["object_key", "last_modified"], "left")
-        .join(types, ["object_key", "last_modified"], "left")
-        .withColumn("types", F.coalesce("types", F.transform("names", lambda x: F.lit("double"))))
     )
     with _phase("decide"):
         decided = _decide(meta, wh, list(order_cols))
         decided = decided.checkpoint(eager=True)
 
-    schemas = decided.filter(F.col("defines")).select("table_name", "names", "types").collect()
+    # Only the version that creates a table fixes its column types, so types
+    # are inferred from those versions' cells alone.
+    with _phase("types"):
+        defining = decided.filter(F.col("defines")).select("object_key", "last_modified", "table_name", "names")
+        sample = parsed.join(F.broadcast(defining.select("object_key", "last_modified")), ["object_key", "last_modified"], "left_semi")
+        types = column_types(sample).groupBy("object_key", "last_modified").agg(
+            F.transform(F.array_sort(F.collect_list(F.struct("pos", "type"))), lambda x: x["type"]).alias("types")
+        )
+        schemas = (
+            defining.join(types, ["object_key", "last_modified"], "left")
+            .withColumn("types", F.coalesce("types", F.transform("names", lambda x: F.lit("double"))))
+            .select("table_name", "names", "types")
+            .collect()
+        )
     loaded = decided.filter(F.col("status") == "loaded").select("object_key", "last_modified", "table_name")
     rows = parsed.join(loaded, ["object_key", "last_modified"]).select(
         "table_name", "object_key", "last_modified", "names", F.explode("records").alias("rec")
