@@ -450,7 +450,7 @@ def touched_partitions(spark: SparkSession, root: str, max_files: int = 500) ->
     return group_touched(hour_destinations(first_files(loose, max_files)))
 
 
-# Reference SQL (DuckDB or Spark SQL over the tables as views) for the
+# Check SQL (DuckDB over the tables as views) giving the same answers as the
 # reports above, used to check them.
 LIST_FILES_SQL = """
 SELECT object_key, max(last_modified) AS last_modified,

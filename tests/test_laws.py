@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against brute force and their laws."""
+"""Queries without check SQL, tested against brute force and their laws."""
 
 import os
 
