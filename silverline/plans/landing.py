@@ -33,18 +33,22 @@ def producer_hourly_readings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resent_events(rows: DataFrame) -> DataFrame:
-    return (
-        rows.filter(F.col("event_id").isNotNull())
-        .groupBy("event_id")
-        .agg(
-            F.count("*").alias("rows"),
-            F.countDistinct("file_key").alias("files"),
-            F.countDistinct("producer").alias("producers"),
-            F.min("emitted_at").alias("first_emitted"),
-            F.max("emitted_at").alias("last_emitted"),
-        )
-        .filter(F.col("rows") >= 2)
+    """Event ids found in two or more rows, with where and when they occur.
+
+    Resends are a small share of all rows, so the ids seen twice are found
+    first with one hash aggregation, and the distinct counts (which need an
+    expanded aggregation) run only on those ids' rows.
+    """
+    ids = rows.filter(F.col("event_id").isNotNull())
+    repeated = ids.groupBy("event_id").agg(F.count("*").alias("rows")).filter(F.col("rows") >= 2)
+    dup_rows = ids.join(repeated.select("event_id"), "event_id", "left_semi")
+    detail = dup_rows.groupBy("event_id").agg(
+        F.countDistinct("file_key").alias("files"),
+        F.countDistinct("producer").alias("producers"),
+        F.min("emitted_at").alias("first_emitted"),
+        F.max("emitted_at").alias("last_emitted"),
     )
+    return repeated.join(detail, "event_id").select("event_id", "rows", "files", "producers", "first_emitted", "last_emitted")
 
 
 def landing_duplicate_events(spark: SparkSession, root: str) -> DataFrame:

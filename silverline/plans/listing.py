@@ -381,14 +381,16 @@ def stem_collisions(keys: DataFrame) -> DataFrame:
     k = keys.filter(paths.file_format("object_key").isNotNull()).select(
         "object_key", paths.table_name("object_key").alias("table_name"), paths.folder("object_key").alias("folder")
     )
+    # Most tables have one key: count first, collect keys only where shared.
+    shared = k.groupBy("table_name").agg(F.count("*").alias("n_keys")).filter(F.col("n_keys") >= 2)
     return (
-        k.groupBy("table_name")
+        k.join(shared.select("table_name"), "table_name", "left_semi")
+        .groupBy("table_name")
         .agg(
-            F.array_sort(F.collect_set("object_key")).alias("keys"),
-            F.countDistinct("object_key").alias("n_keys"),
+            F.array_sort(F.collect_list("object_key")).alias("keys"),
+            F.count("*").alias("n_keys"),
             F.countDistinct("folder").alias("folders"),
         )
-        .filter(F.col("n_keys") >= 2)
     )
 
 
