@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from silverline.functions import time as tparts
+from silverline.session import cut_lineage
 
 HOUR_COLUMNS = ("year", "month", "day", "hour")
 MINUTE_COLUMNS = ("year", "month", "day", "hour", "minute")
@@ -140,7 +141,7 @@ def organize(
         "year", F.col("year").cast("string")
     ).withColumn("_salt", files_per_partition_salt(files_per_partition))
     touched = placed.groupBy(*HOUR_COLUMNS).agg(F.countDistinct(F.col("_metadata.file_path")).alias("moved"))
-    touched = touched.checkpoint(eager=True)
+    touched = cut_lineage(touched)
     data_schema = T.StructType([f for f in placed.schema.fields if f.name not in HOUR_COLUMNS + ("_salt",)])
     all_rows = placed
     # Only the touched partitions of the dataset are read, by explicit

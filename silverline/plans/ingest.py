@@ -38,7 +38,7 @@ from pyspark.sql import types as T
 from silverline.functions import paths
 from silverline.functions import time as tparts
 from silverline.operators.tables import Warehouse, refresh_views
-from silverline.session import MADRID
+from silverline.session import MADRID, cut_lineage
 from silverline.sources.payloads import column_types, parse_payloads, typed_value
 
 LEDGER_SCHEMA = (
@@ -159,13 +159,13 @@ def ingest(
     for s in skip:
         v = v.join(s, ["object_key", "last_modified"], "left_anti")
     with _phase("new versions"):
-        v = v.checkpoint(eager=True)
+        v = cut_lineage(v)
         n_new = v.count()
     remaining = 0
     if n_new > max_versions:
         # The oldest versions go first; the rest wait for the next call.
         # A top-k keeps at most max_versions rows per task.
-        v = v.orderBy(*order_cols).limit(max_versions).checkpoint(eager=True)
+        v = cut_lineage(v.orderBy(*order_cols).limit(max_versions))
         remaining, n_new = n_new - max_versions, max_versions
     manifests, committed = ledger.batches()
     pending = sorted(manifests - committed)
@@ -177,7 +177,7 @@ def ingest(
 
     content = payloads.select("object_key", "last_modified", "content").join(v, ["object_key", "last_modified"], "left_semi")
     with _phase("parse"):
-        parsed = parse_payloads(content).checkpoint(eager=True)
+        parsed = cut_lineage(parse_payloads(content))
     meta = (
         v.withColumn("format", paths.file_format("object_key"))
         .withColumn("table_name", paths.table_name("object_key"))
@@ -186,7 +186,7 @@ def ingest(
     )
     with _phase("decide"):
         decided = _decide(meta, wh, list(order_cols))
-        decided = decided.checkpoint(eager=True)
+        decided = cut_lineage(decided)
 
     # Only the version that creates a table fixes its column types, so types
     # are inferred from those versions' cells alone.

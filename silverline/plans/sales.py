@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from silverline.functions import sales as S
 from silverline.functions import time as tparts
 from silverline.operators import sales as ops
-from silverline.session import new_work_dir, prepare, read_table_file
+from silverline.session import cut_lineage, new_work_dir, prepare, read_table_file
 
 
 def _sales(spark: SparkSession, root: str) -> DataFrame:
@@ -154,7 +154,8 @@ def upsert_transactions_by_id(spark: SparkSession, root: str, batches: int = 3,
     total = versions.count()
     tagged = sales.join(versions, ["source_file", "received_at"]).withColumn(
         "_b", F.floor((F.col("_n") - 1) * batches / F.lit(max(total, 1))).cast("int")
-    ).checkpoint()
+    )
+    tagged = cut_lineage(tagged)
     order = list(range(batches)) + ([1] if batches > 2 else [])
     for b in order:
         table.merge(tagged.filter(F.col("_b") == b).drop("_n", "_b"), b + 1)

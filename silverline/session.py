@@ -55,3 +55,19 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 def read_table_file(spark: SparkSession, root: str, name: str):
     """Read one named Parquet table ``<root>/<name>.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+def cut_lineage(df):
+    """Checkpoint ``df`` (reliably, to the checkpoint folder) computing it once.
+
+    ``Dataset.checkpoint`` runs its plan for the eager count and again to
+    write the checkpoint files; persisting first lets the second pass read
+    the cached blocks. The cache is dropped once the checkpoint is written.
+    """
+    from pyspark import StorageLevel
+
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
