@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silverline.functions import sales as S
 from silverline.functions import time as tparts
 from silverline.operators import sales as ops
 from silverline.session import cut_lineage, new_work_dir, prepare, read_table_file

@@ -1,7 +1,6 @@
 """Physical plans: pushdown reaches the scans and Python stays out of reports."""
 
 import io
-import os
 from contextlib import redirect_stdout
 
 from silverline.plans import landing, listing, sales
