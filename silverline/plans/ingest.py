@@ -206,17 +206,18 @@ def ingest(
     rows = parsed.join(loaded, ["object_key", "last_modified"]).select(
         "table_name", "object_key", "last_modified", "names", F.explode("records").alias("rec")
     )
-    # Stage the rows once, partitioned by table, so each table's write
-    # reads only its own folder.
-    staging = f"{ledger.root}/staging/batch_id={batch_id}-{uuid.uuid4().hex[:8]}"
-    with _phase("stage rows"):
-        rows.write.partitionBy("table_name").parquet(staging)
-    rows = spark.read.schema(rows.schema).parquet(staging)
+    names = sorted(decided.filter(F.col("status") == "loaded").select("table_name").distinct().toPandas()["table_name"])
+    if len(names) > 1:
+        # Stage the rows once, partitioned by table, so each table's write
+        # reads only its own folder instead of scanning every parsed file.
+        staging = f"{ledger.root}/staging/batch_id={batch_id}-{uuid.uuid4().hex[:8]}"
+        with _phase("stage rows"):
+            rows.write.partitionBy("table_name").parquet(staging)
+        rows = spark.read.schema(rows.schema).parquet(staging)
     for r in schemas:
         fields = [T.StructField(n, T._parse_datatype_string(t)) for n, t in zip(r["names"], r["types"])]
         fields = [f for f in fields if f.name.lower() not in tparts.PARTS]
         wh.create(r["table_name"], T.StructType(fields + [T.StructField(p, T.LongType()) for p in tparts.PARTS]))
-    names = sorted(decided.filter(F.col("status") == "loaded").select("table_name").distinct().toPandas()["table_name"])
 
     def write_table(name: str) -> str:
         cols = wh.columns(name)
