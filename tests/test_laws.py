@@ -173,3 +173,33 @@ def test_capped_batches_converge_to_one_run(spark, data_dir):
     once = {r["table_name"]: r["rows"] for r in ingest_jobs.table_row_count(spark, root).collect()}
     w = Warehouse(spark, wh)
     assert {t: w.row_count(t) for t in once} == once
+
+
+def test_tables_come_back_after_the_catalog_forgets_them(spark, data_dir):
+    from silverline.operators.tables import Warehouse, quote
+    from silverline.plans.ingest import ingest
+    from silverline.session import read_table_file
+    from silverline.sources import listing as L
+
+    root = os.path.join(data_dir, "sf0.001")
+    versions = L.ingest_versions(read_table_file(spark, root, "bucket_objects"))
+    payloads = read_table_file(spark, root, "ingest_payloads")
+    wh_root = new_work_dir(spark, "reattach")
+    first = ingest(spark, versions, payloads, wh_root)
+    wh = Warehouse(spark, wh_root)
+    schemas = {t: spark.table(wh.ident(t)).schema for t in first.tables}
+    for t in first.tables:
+        spark.sql(f"DROP TABLE {wh.ident(t)}")
+    for t, schema in schemas.items():
+        data = type(schema)([f for f in schema.fields if f.name != "_batch_id"])
+        wh.create(t, data)
+    assert {t: wh.row_count(t) for t in first.tables} == first.tables
+    assert quote("V Pagos") == "`V Pagos`"
+
+
+def test_view_refresh_is_repeatable(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    once = sorted(tuple(r) for r in ingest_jobs.refresh_views(spark, root).collect())
+    again = sorted(tuple(r) for r in ingest_jobs.refresh_views(spark, root).collect())
+    assert once == again
+    assert {r[2] for r in once} == {"created", "failed"}
