@@ -41,3 +41,18 @@ def test_unreadable_files(spark):
     assert p["bad_utf8.csv"]["reason"] == "invalid_utf8"
     assert p["empty.csv"]["reason"] == "empty"
     assert not any(p[k]["readable"] for k in ("too_long.csv", "bad_utf8.csv", "empty.csv"))
+
+
+def test_schema_drift_counts_cells_that_would_be_lost(spark):
+    from silverline.plans.parsing import schema_drift
+    from silverline.sources.payloads import parse_payloads
+
+    # Made-up versions of one table: the second has text in a number column.
+    rows = [
+        ("a/t.csv", dt.datetime(2024, 1, 1), b"n,s\n1,x\n2,y\n"),
+        ("b/t.csv", dt.datetime(2024, 1, 2), b"n,s\nseven,x\n3,y\n"),
+        ("c/t.csv", dt.datetime(2024, 1, 3), b"n,s\n4,z\n"),
+    ]
+    df = spark.createDataFrame(rows, "object_key string, last_modified timestamp, content binary")
+    out = [tuple(r) for r in schema_drift(parse_payloads(df)).collect()]
+    assert out == [("t", "b/t.csv", dt.datetime(2024, 1, 2), "n", "bigint", "string", 1)]
