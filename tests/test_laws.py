@@ -203,3 +203,17 @@ def test_view_refresh_is_repeatable(spark, data_dir):
     again = sorted(tuple(r) for r in ingest_jobs.refresh_views(spark, root).collect())
     assert once == again
     assert {r[2] for r in once} == {"created", "failed"}
+
+
+def test_cursor_edges(spark, sf01):
+    import datetime as dt
+
+    later = "2030-01-01T00:00:00Z"
+    assert listing.poll_new_versions(spark, sf01, cursor=later).count() == 0
+    row = listing.next_cursor(spark, sf01, cursor=later).collect()[0]
+    assert row["n_new"] == 0 and row["next_cursor"] == dt.datetime(2030, 1, 1)
+    now = dt.datetime(2031, 5, 5, 12, 0)
+    everything = listing.next_cursor(spark, sf01, cursor=None, now=now).collect()[0]
+    assert everything["n_new"] == listing.order_by_arrival(spark, sf01).count()
+    at_last = listing.files_after_cursor(spark, sf01, cursor=everything["next_cursor"]).count()
+    assert at_last == 0
