@@ -39,7 +39,9 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.namespace = namespace
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(namespace)}")
+        # The namespace folder sits under this warehouse, not under the
+        # process's working directory; tables carry their own locations.
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(namespace)} LOCATION '{self.root}/{namespace}'")
 
     # ----- naming -----
     def ident(self, logical: str) -> str:
