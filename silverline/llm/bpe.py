@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Pre-tokens whose ids a task remembers before it starts afresh.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 
 
 class Vocabulary:
@@ -33,6 +34,7 @@ class Vocabulary:
         self.tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self.tokens[rank] = token
+        self._ranks = ranks
         self._size = len(ranks)
         buckets: list[list[bytes]] = [[] for _ in range(max(1, self._size // 3))]
         for token in ranks:
@@ -77,41 +79,32 @@ class Vocabulary:
 
     def merge(self, piece: bytes) -> list[int]:
         """Ids of a pre-token that the vocabulary lacks."""
-        n = len(piece)
-        ends, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        alive = [True] * n
-        heap: list[tuple[int, int, int]] = []
-
-        def offer(left: int) -> None:
-            right = ends[left]
-            if right < n and (rank := self.rank(piece[left : ends[right]])) >= 0:
-                heapq.heappush(heap, (rank, left, ends[right]))
-
-        for left in range(n - 1):
-            offer(left)
+        n, rank_of, push = len(piece), self._ranks.get, heapq.heappush
+        # Start of the next and the previous part, by start; -1 in `after` marks a part that was merged away.
+        after, before = list(range(1, n + 1)), list(range(-1, n))
+        heap = [(rank, i, i + 2) for i in range(n - 1) if (rank := rank_of(piece[i : i + 2])) is not None]
+        heapq.heapify(heap)
         while heap:
             _, left, end = heapq.heappop(heap)
-            right = ends[left]
-            if not alive[left] or right >= n or ends[right] != end:
-                continue
-            alive[right] = False
-            ends[left] = end
-            if end < n:
-                before[end] = left
-            if before[left] >= 0:
-                offer(before[left])
-            offer(left)
+            right = after[left]
+            if not 0 < right < n or after[right] != end:
+                continue  # one of the two parts has changed since
+            after[left], after[right], before[end] = end, -1, left
+            if end < n and (rank := rank_of(piece[left : after[end]])) is not None:
+                push(heap, (rank, left, after[end]))
+            if left and (rank := rank_of(piece[before[left] : end])) is not None:
+                push(heap, (rank, before[left], end))
         ids, at = [], 0
         while at < n:
-            ids.append(self.rank(piece[at : ends[at]]))
-            at = ends[at]
+            ids.append(self._ranks[piece[at : after[at]]])
+            at = after[at]
         return ids
 
     def ids(self, piece: str) -> bytes:
         """A pre-token's ids as little-endian unsigned 32-bit integers."""
         token = piece.encode()
         rank = self.rank(token)
-        return np.array([rank] if rank >= 0 else self.merge(token), "<u4").tobytes()
+        return rank.to_bytes(4, "little") if rank >= 0 else array("I", self.merge(token)).tobytes()
 
 
 class _Remembered(dict):

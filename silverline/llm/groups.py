@@ -67,3 +67,41 @@ def in_blocks(rows: DataFrame, key: str, member: str, weight: Column, limit: int
         .withColumn("hi", F.greatest("block", "other"))
         .drop("blocks", "other")
     )
+
+
+def with_lookup(rows: DataFrame, lookup: DataFrame, key: str, work: Callable[[Iterator[pa.RecordBatch], Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """Stream the rows of each ``key`` past the lookup rows of the same key.
+
+    ``work`` gets two iterators of batches, the key's lookup rows and then its
+    rows, and must use up the first before the second. Keys without rows are
+    passed over. Only what ``work`` keeps of the lookup stays in memory.
+    """
+    left, right = [c for c in lookup.columns if c != key], [c for c in rows.columns if c != key]
+    both = lookup.select(key, F.lit(0).alias("_step"), *[F.col(c).alias(f"_0{c}") for c in left]).unionByName(
+        rows.select(key, F.lit(1).alias("_step"), *[F.col(c).alias(f"_1{c}") for c in right]), allowMissingColumns=True
+    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def parts() -> Iterator[tuple[int, int, pa.RecordBatch]]:
+            for batch in batches:
+                if batch.num_rows:
+                    for start, end in zip(bounds := _bounds(pa.Table.from_batches([batch]), [key, "_step"]), bounds[1:]):
+                        yield batch.column(0)[int(start)].as_py(), batch.column(1)[int(start)].as_py(), batch.slice(start, end - start)
+
+        source = parts()
+        part = next(source, None)
+
+        def while_at(now: int, step: int, names: list[str]) -> Iterator[pa.RecordBatch]:
+            nonlocal part
+            while part is not None and part[:2] == (now, step):
+                yield part[2].select([f"_{step}{c}" for c in names]).rename_columns(names)
+                part = next(source, None)
+
+        while part is not None:
+            now = part[0]
+            found = while_at(now, 0, left)
+            held = list(found) if part[1] == 0 else []
+            if part is not None and part[:2] == (now, 1):
+                yield from work(iter(held), while_at(now, 1, right))
+
+    return both.repartition(key).sortWithinPartitions(key, "_step").mapInArrow(run, schema)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silverline.llm import bpe, html, language, mixture, sharding
+from silverline.llm import bpe, html, language, minhash, mixture, passages, sharding
 from silverline.session import cut_lineage, checkpoint_root, read_table_file
 
 #: Words are runs of anything but ASCII white space.
@@ -58,3 +58,15 @@ def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
     return sharding.number_slots(shards, "doc_id").select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), F.col("shard").cast("int"), F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Class of near duplicates of every document: 3-word shingles, similarity 0.85 or more."""
+    return minhash.near_duplicates(read_table_file(spark, root, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Cut passages of 35 words that occur more than once; return counts and the digest of what is left."""
+    cut = passages.remove_repeated_passages(read_table_file(spark, root, "documents"))
+    kept = F.array_join(F.regexp_extract_all("text", F.lit(f"({WORD})")), " ")
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce(kept, F.lit("")), 256).alias("kept_sha256"))
