@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 TOGETHER_BYTES = 8_000_000
 
 
-def with_groups(rows: DataFrame, keys: list[str], work: Callable[[pa.Table, np.ndarray], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+def with_groups(rows: DataFrame, keys: list[str], work: Callable[[pa.Table, np.ndarray], Iterator[pa.RecordBatch]], schema: str, together: int = TOGETHER_BYTES) -> DataFrame:
     """Give ``work`` the rows of whole groups, many small ones at a time.
 
     ``work`` takes a table sorted by ``keys`` and the n + 1 row offsets of its
@@ -28,7 +28,7 @@ def with_groups(rows: DataFrame, keys: list[str], work: Callable[[pa.Table, np.n
                 continue
             held.append(batch)
             size += batch.nbytes
-            if size >= TOGETHER_BYTES:
+            if size >= together:
                 table = pa.Table.from_batches(held)
                 bounds = _bounds(table, keys)
                 if len(bounds) > 2:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silverline.llm import bpe, html, language, minhash, mixture, passages, sharding
+from silverline.llm import bpe, bytestrings, html, language, minhash, mixture, passages, sharding
 from silverline.session import cut_lineage, checkpoint_root, read_table_file
 
 #: Words are runs of anything but ASCII white space.
@@ -70,3 +70,9 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     cut = passages.remove_repeated_passages(read_table_file(spark, root, "documents"))
     kept = F.array_join(F.regexp_extract_all("text", F.lit(f"({WORD})")), " ")
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce(kept, F.lit("")), 256).alias("kept_sha256"))
+
+
+def documents_without_earlier_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """Cut strings of 50 bytes that a document with a smaller id has; return counts and the digest of what is left."""
+    cut = bytestrings.remove_repeated_bytes(read_table_file(spark, root, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
