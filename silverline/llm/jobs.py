@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silverline.llm import bpe, bytestrings, html, language, minhash, mixture, passages, sharding
+from silverline.llm import bpe, bytestrings, html, language, minhash, mixture, passages, sharding, vectorgraph, vectors, vptree
 from silverline.session import cut_lineage, checkpoint_root, read_table_file
 
 #: Words are runs of anything but ASCII white space.
@@ -76,3 +76,21 @@ def documents_without_earlier_bytes(spark: SparkSession, root: str) -> DataFrame
     """Cut strings of 50 bytes that a document with a smaller id has; return counts and the digest of what is left."""
     cut = bytestrings.remove_repeated_bytes(read_table_file(spark, root, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest other embeddings of every hundredth one."""
+    usable = vectors.usable_vectors(read_table_file(spark, root, "embeddings"))
+    return vptree.nearest_vectors(usable.where("id % 100 = 0"), usable)
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Links at a cosine of 0.9 or more, and classes, of all embeddings; unusable ones link with nothing."""
+    embeddings = read_table_file(spark, root, "embeddings")
+    found = vectorgraph.near_duplicate_vectors(vectors.usable_vectors(embeddings))
+    return (
+        embeddings.select("vec_id")
+        .join(found.withColumnRenamed("id", "vec_id"), "vec_id", "left")
+        .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
+        .withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    )
