@@ -17,7 +17,7 @@ def components(links: DataFrame) -> DataFrame:
     without links are absent. Returns (node, component).
     """
     checkpoint_root(links.sparkSession)
-    links = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct()
+    links = cut_lineage(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct())
     before = None
     while True:
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))

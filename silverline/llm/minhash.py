@@ -185,8 +185,8 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.85, shingle: int
     lists = lists.groupBy("n", "who").agg(F.min("list").alias("list")).select("list")
     rows = in_blocks(listed.join(lists, "list"), "list", "member", F.lit(SKETCH), TOGETHER).join(texts.select("member", "n_shingles", "hashes"), "member")
     clusters = components(_links(rows, ["list", "lo", "hi"], threshold, sketched=True))
-    # Full sets only of the texts in a cluster, from their first document.
-    wanted = documents.select("doc_id", "text").join(clusters.withColumnRenamed("node", "doc_id"), "doc_id")
+    # Full sets only of the texts in a cluster, from their first document. Clusters grow with the table, so they are never broadcast.
+    wanted = documents.select("doc_id", "text").join(clusters.withColumnRenamed("node", "doc_id").hint("merge"), "doc_id")
     full = shingle_sets(wanted, "doc_id", shingle, whole=True, keep=("component",)).withColumnRenamed("doc_id", "member")
     full = cut_lineage(full)
     rows = in_blocks(full, "component", "member", F.col("n_shingles"), TOGETHER)
