@@ -72,21 +72,21 @@ class LanguageModel:
 
     @classmethod
     def fit(cls, found: np.ndarray, labels: list[str], ridge: float = 1e-2) -> LanguageModel:
-        """Fit on presence vectors, one landmark in each ``SAMPLED / LANDMARKS`` texts of a language."""
+        """Fit on presence vectors packed to bits; the first LANDMARKS texts of each language are landmarks."""
         languages = sorted(set(labels))
         known = np.array(labels)
-        x = scaled(found)
-        marks = x[np.sort(np.concatenate([np.flatnonzero(known == lang)[:LANDMARKS] for lang in languages]))]
+        marks = scaled(np.unpackbits(found[np.sort(np.concatenate([np.flatnonzero(known == lang)[:LANDMARKS] for lang in languages]))], axis=1))
+        kernel = np.vstack([scaled(np.unpackbits(found[at : at + ROWS], axis=1)) @ marks.T for at in range(0, len(found), ROWS)])
         values, vectors = np.linalg.eigh((marks @ marks.T).astype(float))
         good = values > 1e-6 * values[-1]
         root = vectors[:, good] / np.sqrt(values[good])
-        features = np.column_stack([(x @ marks.T) @ root, np.ones(len(x))])
+        features = np.column_stack([kernel @ root, np.ones(len(kernel))])
         signs = np.where(known[:, None] == np.array(languages), 1.0, -1.0)
         # Each language weighs the same against the rest, however many texts it has.
         fitted = []
         for k in range(len(languages)):
             own = signs[:, k] > 0
-            weight = np.where(own, 0.5 / max(1, own.sum()), 0.5 / max(1, (~own).sum())) * len(x)
+            weight = np.where(own, 0.5 / max(1, own.sum()), 0.5 / max(1, (~own).sum())) * len(kernel)
             gram = (features * weight[:, None]).T @ features
             fitted.append(np.linalg.solve(gram + ridge * np.eye(len(gram)), features.T @ (weight * signs[:, k])))
         fitted = np.array(fitted).T
@@ -119,8 +119,7 @@ def train(documents: DataFrame, learn: Column, sampled: int = SAMPLED) -> Langua
     rows = sorted(labelled.where(place < share[F.col("lang")]).mapInArrow(run, f"doc_id {kind}, lang string, found binary").collect(), key=lambda r: (r["doc_id"] is None, r["doc_id"], r["found"]))
     if not rows:
         return None
-    found = np.unpackbits(np.array([np.frombuffer(r["found"], np.uint8) for r in rows]), axis=1)[:, :WIDTH]
-    return LanguageModel.fit(found, [r["lang"] for r in rows])
+    return LanguageModel.fit(np.array([np.frombuffer(r["found"], np.uint8) for r in rows]), [r["lang"] for r in rows])
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
