@@ -126,7 +126,7 @@ def organize(
     """
     if not loose_paths:
         return spark.createDataFrame([], "year int, month string, day string, hour string, moved bigint")
-    if _has_data(spark, staging_root.rstrip("/") + "/_SUCCESS"):
+    if path_exists(spark, staging_root.rstrip("/") + "/_SUCCESS"):
         # A staged result of the same batch is complete: only the swap is
         # repeated, so a retried batch never adds its rows twice.
         staged = spark.read.option("mergeSchema", "true").parquet(staging_root)
@@ -151,7 +151,7 @@ def organize(
         f"{dataset_root.rstrip('/')}/year={r['year']}/month={r['month']}/day={r['day']}/hour={r['hour']}"
         for r in touched.select(*HOUR_COLUMNS).collect()
     ] if existing else []
-    folders = [f for f in folders if _has_data(spark, f)]
+    folders = [f for f in folders if path_exists(spark, f)]
     if folders:
         old_schema = spark.read.option("mergeSchema", "true").option("basePath", dataset_root).parquet(*folders).schema
         merged = _merge_schemas(data_schema, old_schema)
@@ -162,7 +162,8 @@ def organize(
         )
         all_rows = placed.unionByName(old, allowMissingColumns=True)
         data_schema = merged
-    compact(all_rows, files_per_partition).write.mode("errorifexists").partitionBy(*HOUR_COLUMNS).parquet(staging_root)
+    # What an attempt stopped during staging left there is incomplete and replaced.
+    compact(all_rows, files_per_partition).write.mode("overwrite").partitionBy(*HOUR_COLUMNS).parquet(staging_root)
     replace_partitions(staging_root, dataset_root, spark, data_schema)
     return touched.withColumn("year", F.col("year").cast("int"))
 
@@ -179,7 +180,7 @@ def _merge_schemas(a: T.StructType, b: T.StructType) -> T.StructType:
     return T.StructType(list(out.values()))
 
 
-def _has_data(spark: SparkSession, root: str) -> bool:
+def path_exists(spark: SparkSession, root: str) -> bool:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -4,8 +4,9 @@ One call handles every new file version:
 
 1. versions of the ingest zone minus those already done (earlier
    successful runs and this warehouse's own ledger), anti-joined in Spark;
-2. a batch id is chosen (the unfinished batch of a stopped run is reused)
-   and its version list recorded in a manifest;
+2. a batch that a stopped run left unfinished is finished first, with just
+   the versions its manifest lists; the others get a new batch, whose
+   version list is recorded in a manifest before any write;
 3. CSV and workbook payloads are parsed on executors and stored once;
 4. per table (the stem of the file name) the first readable version fixes
    the columns and types; versions whose column names differ as a set are
@@ -17,9 +18,7 @@ One call handles every new file version:
    rejected ones to the quarantine list;
 7. views are refreshed and each table's row count is reported.
 
-Only per-version and per-table metadata reaches the driver; a batch is
-capped (``max_versions``, oldest first) so that metadata stays bounded, and
-the versions beyond the cap are left for the next call.
+Only per-table metadata reaches the driver; versions stay in Spark.
 """
 
 from __future__ import annotations
@@ -46,6 +45,8 @@ LEDGER_SCHEMA = (
     "status string, reason string, rows bigint, batch_id bigint"
 )
 
+# Recorded for a version that disappeared before its batch was finished; it is new again if it comes back.
+GONE = "disappeared"
 
 log = logging.getLogger(__name__)
 
@@ -68,7 +69,6 @@ class IngestResult:
     views: list = field(default_factory=list)
     batch_id: int | None = None
     new_versions: int = 0
-    remaining: int = 0
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -97,7 +97,13 @@ class Ledger:
         return self.spark.read.schema(schema).parquet(path)
 
     def handled(self) -> DataFrame | None:
-        return self._read("ledger", LEDGER_SCHEMA)
+        ledger = self._read("ledger", LEDGER_SCHEMA)
+        return ledger.filter(~F.col("reason").eqNullSafe(GONE)) if ledger is not None else None
+
+    def manifest(self, batch_id: int) -> DataFrame:
+        """The versions that a batch was recorded with."""
+        listed = self._read("manifest", "object_key string, last_modified timestamp, batch_id bigint")
+        return listed.filter(F.col("batch_id") == batch_id).drop("batch_id")
 
     def batches(self) -> tuple[set[int], set[int]]:
         """(batch ids with a manifest, batch ids committed)."""
@@ -135,7 +141,6 @@ def ingest(
     view_specs: list | None = None,
     tz: str = MADRID,
     stop_hook=None,
-    max_versions: int = 100_000,
     order_cols: tuple[str, ...] = ("last_modified", "object_key"),
     parallel_tables: int = 8,
 ) -> IngestResult:
@@ -151,7 +156,6 @@ def ingest(
     here must be present in ``versions``.
     ``parallel_tables``: how many table writes run at once.
     """
-    wh = Warehouse(spark, warehouse_root, namespace)
     ledger = Ledger(spark, warehouse_root)
     extra = [c for c in order_cols if c not in ("object_key", "last_modified")]
     v = versions.select("object_key", "last_modified", *extra).dropDuplicates(["object_key", "last_modified"])
@@ -161,20 +165,34 @@ def ingest(
     with _phase("new versions"):
         v = cut_lineage(v)
         n_new = v.count()
-    remaining = 0
-    if n_new > max_versions:
-        # The oldest versions go first; the rest wait for the next call.
-        # A top-k keeps at most max_versions rows per task.
-        v = cut_lineage(v.orderBy(*order_cols).limit(max_versions))
-        remaining, n_new = n_new - max_versions, max_versions
     manifests, committed = ledger.batches()
-    pending = sorted(manifests - committed)
-    batch_id = pending[0] if pending else max(manifests | committed | {0}) + 1
-    if n_new == 0:
-        empty = spark.createDataFrame([], LEDGER_SCHEMA).drop("batch_id", "reason")
-        return IngestResult(empty, {}, refresh_views(spark, view_specs) if view_specs else [], None, 0)
-    ledger.record_manifest(v, batch_id)
-
+    options = (payloads, warehouse_root, namespace, tz, stop_hook, order_cols, parallel_tables)
+    batches, tables = [], {}
+    for batch_id in sorted(manifests - committed):
+        recorded = ledger.manifest(batch_id)
+        batches.append(batch_id)
+        tables |= _ingest_batch(spark, ledger, v.join(recorded, ["object_key", "last_modified"], "left_semi"), batch_id, *options)
+        v = v.join(recorded, ["object_key", "last_modified"], "left_anti")
+    if not v.isEmpty():
+        batches.append(max(manifests | committed | {0}) + 1)
+        ledger.record_manifest(v, batches[-1])
+        tables |= _ingest_batch(spark, ledger, v, batches[-1], *options)
+    with _phase("views"):
+        views = refresh_views(spark, view_specs) if view_specs else []
+    if not batches:
+        return IngestResult(spark.createDataFrame([], LEDGER_SCHEMA).drop("batch_id", "reason"), {}, views, None, 0)
+    report = spark.read.schema(LEDGER_SCHEMA).parquet(f"{ledger.root}/ledger")
+    report = report.filter(F.col("batch_id").isin(batches) & ~F.col("reason").eqNullSafe(GONE))
+    return IngestResult(report.drop("batch_id", "reason"), tables, views, batches[-1], n_new)
+
+
+def _ingest_batch(
+    spark: SparkSession, ledger: Ledger, v: DataFrame, batch_id: int, payloads: DataFrame, warehouse_root: str,
+    namespace: str, tz: str, stop_hook, order_cols: tuple[str, ...], parallel_tables: int,
+) -> dict[str, int]:
+    """Load the versions ``v`` of one recorded batch; returns the row counts of its tables."""
+    wh = Warehouse(spark, warehouse_root, namespace)
+    recorded = ledger.manifest(batch_id)
     content = payloads.select("object_key", "last_modified", "content").join(v, ["object_key", "last_modified"], "left_semi")
     with _phase("parse"):
         parsed = cut_lineage(parse_payloads(content))
@@ -192,7 +210,7 @@ def ingest(
     # are inferred from those versions' cells alone.
     with _phase("types"):
         defining = decided.filter(F.col("defines")).select("object_key", "last_modified", "table_name", "names")
-        sample = parsed.join(F.broadcast(defining.select("object_key", "last_modified")), ["object_key", "last_modified"], "left_semi")
+        sample = parsed.join(defining.select("object_key", "last_modified"), ["object_key", "last_modified"], "left_semi")
         types = column_types(sample).groupBy("object_key", "last_modified").agg(
             F.transform(F.array_sort(F.collect_list(F.struct("pos", "type"))), lambda x: x["type"]).alias("types")
         )
@@ -243,18 +261,20 @@ def ingest(
             # once keeps the executors busy instead of idling between jobs.
             with ThreadPoolExecutor(max_workers=parallel_tables) as pool:
                 written = list(pool.map(write_table, names))
+    # A stopped attempt may have written rows of files that have disappeared since.
+    gone = recorded.join(v, ["object_key", "last_modified"], "left_anti").withColumn("table_name", paths.table_name("object_key"))
+    for name in {r[0] for r in gone.select("table_name").distinct().collect()} - set(written):
+        if wh.exists(name):
+            wh.write_batch(name, spark.createDataFrame([], wh.read(name).schema), batch_id)
     outcomes = decided.select(
         "object_key", "last_modified", "format", "table_name", "status", "reason",
         F.when(F.col("status") == "loaded", F.coalesce("n_rows", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("rows"),
     )
+    gone = gone.select("*", F.lit("rejected").alias("status"), F.lit(GONE).alias("reason"), F.lit(0).cast("bigint").alias("rows"))
     with _phase("commit"):
-        ledger.commit(outcomes, batch_id)
-    with _phase("views"):
-        views = refresh_views(spark, view_specs) if view_specs else []
+        ledger.commit(outcomes.unionByName(gone, allowMissingColumns=True), batch_id)
     with _phase("count rows"), ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
-        counts = dict(zip(written, pool.map(wh.row_count, written)))
-    report = spark.read.schema(LEDGER_SCHEMA).parquet(f"{ledger.root}/ledger").filter(F.col("batch_id") == batch_id)
-    return IngestResult(report.drop("batch_id", "reason"), counts, views, batch_id, n_new, remaining)
+        return dict(zip(written, pool.map(wh.row_count, written)))
 
 
 def _decide(meta: DataFrame, wh: Warehouse, order_cols: list[str]) -> DataFrame:
@@ -278,8 +298,10 @@ def _decide(meta: DataFrame, wh: Warehouse, order_cols: list[str]) -> DataFrame:
 
     w = Window.partitionBy("table_name").orderBy(*order_cols)
     ok_format = F.col("format").isin("csv", "xlsx")
-    readable = ok_format & F.coalesce(F.col("readable"), F.lit(False))
-    m = meta.join(F.broadcast(known), "table_name", "left").withColumn("_readable", readable)
+    # A catalog table can't hold two names that differ only in case.
+    distinct = F.size(F.array_distinct(F.transform("names", lambda x: F.lower(x)))) == F.size("names")
+    readable = ok_format & F.coalesce(F.col("readable") & distinct, F.lit(False))
+    m = meta.join(known, "table_name", "left").withColumn("_readable", readable)
     first = F.first(F.when(F.col("_readable"), F.struct("last_modified", "object_key", "names")), ignorenulls=True).over(
         w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
@@ -294,6 +316,7 @@ def _decide(meta: DataFrame, wh: Warehouse, order_cols: list[str]) -> DataFrame:
     status_reason = (
         F.when(F.col("format").isNull(), F.lit("unknown_format"))
         .when(F.col("format") == "xls", F.lit("no_decoder"))
+        .when(F.coalesce(F.col("readable"), F.lit(False)) & ~distinct, F.lit("ambiguous_columns"))
         .when(~F.col("_readable"), F.lit("unreadable"))
         .when(key_set(F.col("names")) != target, F.lit("schema_mismatch"))
     )

@@ -34,11 +34,12 @@ NULL_TOKENS = (
 # Candidate delimiters in tie-break order.
 DELIMITERS = (",", "\t", ";", "|")
 
-# One record: unquoted runs and quoted sections (with doubled quotes),
-# stopping at a line break outside quotes. Possessive quantifiers keep the
+# A quoted section (with doubled quotes) opens only where a field starts; any
+# other quote is an ordinary character. A record is such sections and other
+# characters up to a line break outside them. Possessive quantifiers keep the
 # match linear in the record length.
-RECORD_RE = r'(?:[^"\r\n]++|"(?:[^"]++|"")*+"?)++'
-QUOTED_RE = r'"(?:[^"]++|"")*+"'
+QUOTED_RE = r'(?<![^,;|\t\r\n])"(?:[^"]++|"")*+"'
+RECORD_RE = rf'(?:[^"\r\n]++|{QUOTED_RE}|")++'
 
 
 def _field_re(d: str) -> str:
@@ -177,8 +178,8 @@ def let(value: Column, fn) -> Column:
 
 # Whole numbers (fitting 64 bits is checked by a cast), decimals with an
 # optional exponent, and the boolean spellings the reader accepts.
-INT_RE = r"^[+-]?[0-9]+$"
-FLOAT_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INT_RE = r"^[+-]?[0-9]+\z"
+FLOAT_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 BOOL_VALUES = ("True", "TRUE", "true", "False", "FALSE", "false")
 
 

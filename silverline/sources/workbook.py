@@ -21,6 +21,7 @@ from __future__ import annotations
 import io
 import sys
 import zipfile
+import zlib
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -52,7 +53,7 @@ def _unzip(batches):
                     }
                 out_ok.append("xl/workbook.xml" in parts)
                 out_parts.append(parts)
-            except (zipfile.BadZipFile, UnicodeDecodeError, ValueError, EOFError, KeyError, NotImplementedError):
+            except (zipfile.BadZipFile, zlib.error, RuntimeError, UnicodeDecodeError, ValueError, EOFError, KeyError):
                 out_ok.append(False)
                 out_parts.append({})
         yield pd.DataFrame(

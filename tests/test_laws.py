@@ -3,10 +3,12 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from silverline.operators.upsert import KeyedSales
 from silverline.plans import ingest_jobs, listing, parsing, sales, workbooks
+from silverline.plans.ingest import ingest_folder
 from silverline.session import new_work_dir
 from silverline.sources import workbook
 
@@ -116,7 +118,6 @@ def test_rebuilt_versions_add_each_row_once(spark, sf01):
 def test_folder_pipelines_run_twice_without_repeats(spark, tmp_path):
     import datetime as dt
 
-    from silverline.plans.ingest import ingest_folder
     from silverline.plans.organize import organize_landing
 
     # Made-up landing files for the test: two hours, three files.
@@ -151,28 +152,83 @@ def test_folder_pipelines_run_twice_without_repeats(spark, tmp_path):
     assert ingest_folder(spark, str(drop), wh).new_versions == 0
 
 
-def test_capped_batches_converge_to_one_run(spark, data_dir):
-    from silverline.operators import ledger as led
+def _drop(folder, files):
+    """Write files, made up for the test, whose keys and contents are given."""
+    folder.mkdir(exist_ok=True)
+    for name, content in files.items():
+        (folder / name).write_bytes(content)
+
+
+def test_no_file_blocks_the_others(spark, tmp_path):
+    drop, wh = tmp_path / "drop", str(tmp_path / "wh")
+    _drop(drop, {"pipes.csv": b'size,n\n5" pipe,1\n"a,""b""",2\n', "same.csv": b"id,ID\n1,2\n", "again.csv": b"v,v,v.1\n1,2,3\n", "break.csv": b'n,m\n"5\n",1\n'})
+    whole = tmp_path / "book.zip"
+    import zipfile
+
+    with zipfile.ZipFile(whole, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("xl/workbook.xml", "<workbook>" + "x" * 5000 + "</workbook>")
+    damaged = bytearray(whole.read_bytes())
+    damaged[45:60] = b"\xff" * 15
+    (drop / "book.xlsx").write_bytes(bytes(damaged))
+    report = {r["table_name"]: (r["status"], r["rows"]) for r in ingest_folder(spark, str(drop), wh).report.collect()}
+    assert report == {"pipes": ("loaded", 2), "same": ("rejected", 0), "again": ("rejected", 0), "break": ("loaded", 1), "book": ("rejected", 0)}
     from silverline.operators.tables import Warehouse
-    from silverline.plans.ingest import ingest
-    from silverline.session import read_table_file
-    from silverline.sources import listing as L
 
-    root = os.path.join(data_dir, "sf0.001")
-    versions = L.ingest_versions(read_table_file(spark, root, "bucket_objects"))
-    payloads = read_table_file(spark, root, "ingest_payloads")
-    done = led.done_versions(read_table_file(spark, root, "sensor_runs"))
-    wh = new_work_dir(spark, "capped")
-    runs = 0
-    while True:
-        res = ingest(spark, versions, payloads, wh, done=done, max_versions=3)
-        runs += 1
-        if res.remaining == 0:
-            break
-    assert runs > 1
-    once = {r["table_name"]: r["rows"] for r in ingest_jobs.table_row_count(spark, root).collect()}
     w = Warehouse(spark, wh)
-    assert {t: w.row_count(t) for t in once} == once
+    assert {r["size"] for r in w.read("pipes").collect()} == {'5" pipe', 'a,"b"'}
+    assert dict(w.columns("break"))["n"] == "string" and dict(w.columns("break"))["m"] == "bigint"
+
+
+def test_a_stopped_batch_is_finished_as_recorded(spark, tmp_path):
+    from silverline.operators.tables import Warehouse
+    from silverline.plans.ingest import IngestStopped
+
+    drop, wh = tmp_path / "drop", str(tmp_path / "wh")
+    _drop(drop, {"a.csv": b"n\n1\n2\n", "b.csv": b"n\n3\n", "c.csv": b"n\n4\n"})
+
+    def stop(stage, table, *_):
+        if (stage, table) == ("after", "b"):
+            raise IngestStopped
+
+    with pytest.raises(IngestStopped):
+        ingest_folder(spark, str(drop), wh, stop_hook=stop)
+    # Between stop and restart one file disappears and another arrives.
+    (drop / "a.csv").unlink()
+    _drop(drop, {"d.csv": b"n\n5\n6\n7\n"})
+    report = {r["table_name"]: r["rows"] for r in ingest_folder(spark, str(drop), wh).report.collect()}
+    assert report == {"b": 1, "c": 1, "d": 3}
+    w = Warehouse(spark, wh)
+    assert [w.row_count(t) for t in "abcd"] == [0, 1, 1, 3]
+    assert ingest_folder(spark, str(drop), wh).new_versions == 0
+
+
+@pytest.mark.parametrize("stopped", ["staging", "staged", "swapped"])
+def test_organize_resumes_a_stopped_run(spark, tmp_path, monkeypatch, stopped):
+    from silverline.operators import layout
+    from silverline.plans.organize import organize_landing
+
+    landing, data, work = (str(tmp_path / x) for x in ("landing", "data", "work"))
+    spark.range(1000).repartition(4).write.parquet(landing)
+    whole = {"staging": layout.compact, "staged": layout.replace_partitions, "swapped": layout.organize}[stopped]
+
+    def stop(*args):
+        if stopped == "staging":  # an incomplete folder without a success marker
+            (tmp_path / "work" / "staging" / args_of_run() / "year=2000").mkdir(parents=True)
+        if stopped == "swapped":
+            whole(*args)
+        raise RuntimeError("stopped")
+
+    def args_of_run():
+        return spark.read.parquet(f"{work}/planned").first()["run"]
+
+    monkeypatch.setattr(layout, whole.__name__, stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        organize_landing(spark, landing, data, work)
+    monkeypatch.undo()
+    organize_landing(spark, landing, data, work)
+    assert organize_landing(spark, landing, data, work).count() == 0
+    got = spark.read.parquet(data)
+    assert (got.count(), got.select("id").distinct().count()) == (1000, 1000)
 
 
 def test_tables_come_back_after_the_catalog_forgets_them(spark, data_dir):
