@@ -21,14 +21,13 @@ from silverline.llm.texthash import ragged
 
 ASKED = "part int, home int, known boolean, hashes binary"
 
-#: Documents for each home, about.
-HOME_DOCUMENTS = 10_000
+#: Documents for each home, about, and the number of homes at least.
+HOME_DOCUMENTS, HOMES = 5_000, 16
 
 
 def homes(documents: DataFrame) -> int:
-    """How many homes (and parts of the hash space) to use: more as the table grows."""
-    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, documents.count() // HOME_DOCUMENTS)
+    """How many homes (and parts of the hash space) to use: as many as the table's size asks for, whatever the cluster."""
+    return max(HOMES, documents.count() // HOME_DOCUMENTS)
 
 
 def home_of(key: str, count: int) -> Column:
