@@ -8,7 +8,7 @@
    arrives within range it expands in all directions until nothing more is
    within range.
 4. An audit compares some members with the whole cell. If the search missed a
-   link, the cell is searched again with a wider beam.
+   link, the cell is searched again from more medoids.
 5. Links found make the classes. As no link leaves its class, each class is
    then compared within itself, in double precision, for the exact counts.
 
@@ -40,8 +40,8 @@ TOGETHER = 5_000
 #: Neighbours considered and kept for each vector; how much nearer a detour must lead.
 CONSIDERED, DEGREE, ALPHA = 24, 12, 1.2
 
-#: Starting points, first beam width, and every how many members one is audited.
-MEDOIDS, BEAM, AUDITED = 64, 16, 20
+#: Starting points at first, beam width, and every how many members one is audited.
+MEDOIDS, BEAM, AUDITED = 100, 8, 20
 
 
 def prune(vectors: np.ndarray) -> np.ndarray:
@@ -68,7 +68,7 @@ def prune(vectors: np.ndarray) -> np.ndarray:
     return kept
 
 
-def search(vectors: np.ndarray, neighbours: list[np.ndarray], cosine: float, beam: int) -> np.ndarray:
+def search(vectors: np.ndarray, neighbours: list[np.ndarray], cosine: float, starts: int) -> np.ndarray:
     """Which members each member finds within range, as a matrix."""
     n = len(vectors)
     width = max(map(len, neighbours))
@@ -76,7 +76,7 @@ def search(vectors: np.ndarray, neighbours: list[np.ndarray], cosine: float, bea
     for i, own in enumerate(neighbours):
         lists[i, : len(own)] = own
     padded = np.vstack([vectors, np.zeros(vectors.shape[1], vectors.dtype)])
-    medoids = np.argsort(-(vectors @ vectors.mean(axis=0)), kind="stable")[: MEDOIDS * max(1, n // (MEDOIDS * 4)) : max(1, n // (MEDOIDS * 4))]
+    medoids = np.argsort(-(vectors @ vectors.mean(axis=0)), kind="stable")[:: max(1, n // starts)]
     found = np.zeros((n, n), bool)
     for at in range(0, n, 500):
         own = np.arange(at, min(n, at + 500))
@@ -88,7 +88,7 @@ def search(vectors: np.ndarray, neighbours: list[np.ndarray], cosine: float, bea
         hits = [(np.repeat(own, len(medoids)) - at, np.tile(medoids, len(own)), near.ravel())]
         ids = np.tile(medoids, (len(own), 1))
         done = np.zeros(ids.shape, bool)
-        for _ in range(4 * beam):
+        for _ in range(BEAM):
             # Every query goes on from its best two places that are still open.
             score = np.where(done, -np.inf, near)
             go = np.argsort(-score, axis=1, kind="stable")[:, :2]
@@ -104,7 +104,7 @@ def search(vectors: np.ndarray, neighbours: list[np.ndarray], cosine: float, bea
             q, r = np.nonzero(close >= cosine - 1e-3)
             hits.append((q, new[q, r], close[q, r]))
             ids, near, done = np.hstack([ids, new]), np.hstack([near, close]), np.hstack([done, new == n])
-            best = np.argsort(-near, axis=1, kind="stable")[:, :beam]
+            best = np.argsort(-near, axis=1, kind="stable")[:, :BEAM]
             ids, near, done = (np.take_along_axis(x, best, axis=1) for x in (ids, near, done))
         q, x, close = (np.concatenate(h) for h in zip(*hits))
         q, x = q[close >= cosine - 1e-3], x[close >= cosine - 1e-3]
@@ -125,15 +125,15 @@ def search(vectors: np.ndarray, neighbours: list[np.ndarray], cosine: float, bea
 
 def _linked(vectors: np.ndarray, neighbours: list[np.ndarray], cosine: float) -> np.ndarray:
     """Pairs of a cell's members with at least ``cosine``, as a symmetric matrix."""
-    n, beam = len(vectors), BEAM
+    n, starts = len(vectors), MEDOIDS
     audited = np.arange(0, n, AUDITED)
     truth = vectors[audited] @ vectors.T >= cosine + 1e-9
     while True:
-        found = search(vectors, neighbours, cosine, beam)
+        found = search(vectors, neighbours, cosine, starts)
         found |= found.T
-        if beam >= n or not (truth & ~found[audited]).any(axis=1).any() or beam > 8 * BEAM:
+        if starts >= n or not (truth & ~found[audited]).any():
             break
-        beam *= 2
+        starts *= 4
     for at in range(0, n, 500):  # verify
         found[at : at + 500] &= vectors[at : at + 500] @ vectors.T >= cosine
     found &= found.T
