@@ -1,8 +1,9 @@
 """Catalog tables of the ingest: create, append by name, count, views, SQL.
 
 Each logical table ``<namespace>.<name>`` is an external Parquet table with
-an explicit location under the warehouse root, so it survives a new
-session (partitions are recovered on attach). Rows are written per ingest
+an explicit location under the warehouse root. Its columns are stored there
+too (``_schemas``), so a new session, or one that used another warehouse in
+between, attaches it again as it was. Rows are written per ingest
 batch into the partition ``_batch_id = n`` with ``INSERT OVERWRITE ...
 PARTITION``: writing a batch again replaces exactly that batch, which makes
 a retried or restarted load idempotent. ``read`` hides the batch column.
@@ -10,6 +11,7 @@ a retried or restarted load idempotent. ``read`` hides the batch column.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,33 +62,28 @@ class Warehouse:
         return info
 
     def exists(self, logical: str) -> bool:
-        """True when the catalog holds this table at this warehouse's location.
-
-        A catalog entry for the same name at another location (an earlier
-        warehouse) is detached first; it must be external, so detaching
-        removes only the catalog entry and never data.
-        """
+        """True when this warehouse holds the table; its catalog entry is then in place."""
         info = self._entry(logical)
-        if info is None:
-            return False
-        loc = (info.get("Location") or "").rstrip("/")
-        if loc.removeprefix("file:") == self.location(logical).removeprefix("file:"):
+        if info is not None and self._is_here(logical, info):
             return True
-        if (info.get("Type") or "").upper() != "EXTERNAL":
-            raise RuntimeError(f"{self.ident(logical)} is a managed table at another location")
-        self.spark.sql(f"DROP TABLE {self.ident(logical)}")
-        return False
+        schema = self._stored_schema(logical)
+        if schema is not None:
+            self._attach(logical, schema, info)
+        return schema is not None
 
-    def columns(self, logical: str) -> list[tuple[str, str]]:
-        """(name, type) of the table's data columns, batch column excluded."""
-        schema = self.spark.table(self.ident(logical)).schema
-        return [(f.name, f.dataType.simpleString()) for f in schema.fields if f.name != BATCH_COLUMN]
+    def _is_here(self, logical: str, info: dict) -> bool:
+        return (info.get("Location") or "").rstrip("/").removeprefix("file:") == self.location(logical).removeprefix("file:")
 
-    # ----- DDL and DML -----
-    def create(self, logical: str, schema: T.StructType) -> bool:
-        """Create the table with ``schema`` if absent; True when created."""
-        if self.exists(logical):
-            return False
+    def _attach(self, logical: str, schema: T.StructType, info: dict | None) -> None:
+        """Point the catalog entry at this warehouse.
+
+        An entry of another warehouse must be external, so replacing it removes
+        no data; that warehouse attaches its table again when it is next used.
+        """
+        if info is not None:
+            if (info.get("Type") or "").upper() != "EXTERNAL":
+                raise RuntimeError(f"{self.ident(logical)} is a managed table at another location")
+            self.spark.sql(f"DROP TABLE {self.ident(logical)}")
         cols = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.ident(logical)} ({cols}, {BATCH_COLUMN} BIGINT) "
@@ -95,6 +92,38 @@ class Warehouse:
         # Batches written by an earlier session are registered again.
         if _exists(self.spark, self.location(logical)):
             self.spark.sql(f"ALTER TABLE {self.ident(logical)} RECOVER PARTITIONS")
+
+    def _schema_file(self, logical: str):
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_schemas/{physical_table_name(logical)}.json")
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+
+    def _stored_schema(self, logical: str) -> T.StructType | None:
+        files, path = self._schema_file(logical)
+        if not files.exists(path):
+            return None
+        stream = files.open(path)
+        try:
+            return T.StructType.fromJson(json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")))
+        finally:
+            stream.close()
+
+    def columns(self, logical: str) -> list[tuple[str, str]]:
+        """(name, type) of the table's data columns, batch column excluded."""
+        schema = self._stored_schema(logical) or self.spark.table(self.ident(logical)).schema
+        return [(f.name, f.dataType.simpleString()) for f in schema.fields if f.name != BATCH_COLUMN]
+
+    # ----- DDL and DML -----
+    def create(self, logical: str, schema: T.StructType) -> bool:
+        """Create the table with ``schema`` if absent; True when created."""
+        if self.exists(logical):
+            return False
+        files, path = self._schema_file(logical)
+        stream = files.create(path, True)
+        try:
+            stream.write(bytearray(schema.json().encode()))
+        finally:
+            stream.close()
+        self._attach(logical, schema, self._entry(logical))
         return True
 
     def write_batch(self, logical: str, rows: DataFrame, batch_id: int) -> None:
@@ -103,6 +132,7 @@ class Warehouse:
         Columns are matched by name (case-insensitively) and cast to the
         table's types; columns the rows lack are null.
         """
+        self.exists(logical)
         by_lower = {c.lower(): c for c in rows.columns}
         select = []
         for name, dtype in self.columns(logical):
@@ -120,6 +150,7 @@ class Warehouse:
             self.spark.catalog.dropTempView(view)
 
     def read(self, logical: str) -> DataFrame:
+        self.exists(logical)
         return self.spark.table(self.ident(logical)).drop(BATCH_COLUMN)
 
     def row_count(self, logical: str) -> int:

@@ -179,6 +179,24 @@ def test_no_file_blocks_the_others(spark, tmp_path):
     assert dict(w.columns("break"))["n"] == "string" and dict(w.columns("break"))["m"] == "bigint"
 
 
+def test_warehouses_keep_their_own_tables(spark, tmp_path):
+    from silverline.operators.tables import Warehouse
+
+    one, two = tmp_path / "one", tmp_path / "two"
+    _drop(one, {"kept.csv": b"n\n1\n"})
+    _drop(two, {"kept.csv": b"m\n1\n2\n3\n"})
+    first, second = Warehouse(spark, str(tmp_path / "wh1")), Warehouse(spark, str(tmp_path / "wh2"))
+    ingest_folder(spark, str(one), first.root)
+    ingest_folder(spark, str(two), second.root)
+    assert [w.row_count("kept") for w in (first, second, first)] == [1, 3, 1]
+    assert [w.columns("kept")[0][0] for w in (first, second)] == ["n", "m"]
+    # As in a new session, the catalog knows nothing; the columns still hold.
+    spark.sql(f"DROP TABLE {first.ident('kept')}")
+    _drop(one / "later", {"kept.csv": b"other\n5\n"})
+    assert [r["status"] for r in ingest_folder(spark, str(one), first.root).report.collect()] == ["rejected"]
+    assert first.row_count("kept") == 1
+
+
 def test_a_stopped_batch_is_finished_as_recorded(spark, tmp_path):
     from silverline.operators.tables import Warehouse
     from silverline.plans.ingest import IngestStopped
