@@ -10,14 +10,18 @@ Layout under ``root``:
 - ``applied/batch_id=<n>``: the versions a batch applied, so a restart skips
   them.
 
-A merge stages the new content of the touched buckets outside ``rows`` and
-swaps it in with dynamic partition overwrite. Re-running a batch gives the
+A merge stages the new content of the touched buckets outside ``rows``, in
+``_staging/batch_id=<n>/<attempt>``, and swaps it in with dynamic partition
+overwrite. The next merge first finishes a swap that was stopped, as buckets
+may be missing from ``rows`` until then. Re-running a batch gives the
 same winners (the newest version's row, ties by greatest values) and the
 same counts.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,6 +57,7 @@ class KeyedSales:
 
     def merge(self, sales: DataFrame, batch_id: int) -> int:
         """Apply the versions in ``sales`` not applied yet; returns how many."""
+        self._finish_stopped()
         rows = sales.withColumn("id_l", S.sale_id())
         done = self.applied()
         if done is not None:
@@ -88,15 +93,27 @@ class KeyedSales:
             F.count("*").alias("versions")
         )
         out = best.join(counts, "id_l", "left").withColumn("versions", F.coalesce("versions", F.lit(0)).cast("bigint"))
-        staging = f"{self.root}/_staging/batch_id={batch_id}"
-        out.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(staging)
-        self.spark.read.parquet(staging).repartition("bucket").write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("bucket").parquet(f"{self.root}/rows")
-        # 3. only now are the versions marked applied
-        self._write(versions.withColumn("batch_id", F.lit(batch_id).cast("bigint")).coalesce(1), "applied", "batch_id")
+        staging = f"{self.root}/_staging/batch_id={batch_id}/{uuid.uuid4().hex}"
+        versions.withColumn("batch_id", F.lit(batch_id).cast("bigint")).coalesce(1).write.parquet(f"{staging}/versions")
+        out.repartition("bucket").write.partitionBy("bucket").parquet(f"{staging}/rows")
+        self._swap_in(staging)
         return n
 
+    def _swap_in(self, staging: str) -> None:
+        """Replace the staged buckets, and only then mark the versions applied."""
+        self._write(self.spark.read.parquet(f"{staging}/rows").repartition("bucket"), "rows", "bucket")
+        self._write(self.spark.read.parquet(f"{staging}/versions").coalesce(1), "applied", "batch_id")
+        self.spark.range(0).write.mode("overwrite").parquet(f"{staging}/swapped")
+
+    def _finish_stopped(self) -> None:
+        """Swap in what an earlier merge staged completely but did not finish swapping."""
+        pattern = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_staging/*/*/rows/_SUCCESS")
+        fs = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        for staged in fs.globStatus(pattern) or []:
+            staging = staged.getPath().getParent().getParent().toString()
+            if not _exists(self.spark, f"{staging}/swapped/_SUCCESS"):
+                self._swap_in(staging)
+
     def table(self) -> DataFrame:
         d = self.spark.read.parquet(f"{self.root}/rows")
         return d.select(F.col("id_l").alias("id_transaccion"), *[F.col(c) for c in S.COLUMNS[1:]], "versions")

@@ -1,6 +1,8 @@
 """Queries without check SQL, tested against brute force and their laws."""
 
+import datetime
 import os
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +13,7 @@ from silverline.plans import ingest_jobs, listing, parsing, sales, workbooks
 from silverline.plans.ingest import ingest_folder
 from silverline.session import new_work_dir
 from silverline.sources import workbook
+from silverline.streaming import sales as sales_streams
 
 
 def _ingest_versions(root):
@@ -82,6 +85,48 @@ def test_upsert_rerun_of_a_batch_changes_nothing(spark, sf01):
     assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
 
 
+def test_upsert_finishes_a_stopped_swap(spark, sf01, monkeypatch):
+    raw = spark.read.parquet(os.path.join(sf01, "registros.parquet"))
+    half = F.crc32("source_file") % 2 == 0
+    whole = KeyedSales(spark, new_work_dir(spark, "upsert-test"), buckets=4)
+    whole.merge(raw.where(half), 1)
+    whole.merge(raw.where(~half), 2)
+    stopped = KeyedSales(spark, new_work_dir(spark, "upsert-test"), buckets=4)
+    stopped.merge(raw.where(half), 1)
+
+    def stop(staging):
+        # Some buckets are gone and none has come back yet.
+        shutil.rmtree(f"{stopped.root}/rows/bucket=0")
+        shutil.rmtree(f"{stopped.root}/rows/bucket=1")
+        raise InterruptedError
+
+    with monkeypatch.context() as m:
+        m.setattr(stopped, "_swap_in", stop)
+        with pytest.raises(InterruptedError):
+            stopped.merge(raw.where(~half), 2)
+    stopped.merge(raw.where(~half), 2)
+    want, got = whole.table(), stopped.table()
+    assert want.exceptAll(got).count() == 0 and got.exceptAll(want).count() == 0
+
+
+def test_a_sale_that_changes_its_date_leaves_the_old_one(spark, tmp_path):
+    columns = "id_transaccion string, id_producto long, id_cliente long, fecha_evento timestamp_ntz, cantidad long, precio_unitario double, "
+    columns += "descuento double, coste_envio double, region string, metodo_pago string, source_file string, received_at timestamp"
+
+    def arrive(rows):
+        # Sales made up for the test: (id, date, source file).
+        data = [(i, 1, 1, datetime.datetime.fromisoformat(d), 1, 10.0, 0.0, 1.0, "Sur", "PayPal", f, datetime.datetime(2024, 5, 9)) for i, d, f in rows]
+        spark.createDataFrame(data, columns).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        stream = sales_streams.read_arrivals(spark, f"{tmp_path}/in", columns)
+        sales_streams.start_first_seen(stream, f"{tmp_path}/checkpoint", f"{tmp_path}/passed", f"{tmp_path}/daily", once=True).awaitTermination()
+        return {str(r["day"]): (r["sales"], r["revenue"]) for r in sales_streams.daily_totals(spark, f"{tmp_path}/daily").collect()}
+
+    assert arrive([("a", "2024-05-01", "m"), ("b", "2024-05-02", "m")]) == {"2024-05-01": (1, 10.0), "2024-05-02": (1, 10.0)}
+    assert arrive([("A", "2024-05-03", "k")]) == {"2024-05-02": (1, 10.0), "2024-05-03": (1, 10.0)}
+    # The old date stays without that sale when others touch it.
+    assert arrive([("c", "2024-05-01", "m")]) == {"2024-05-01": (1, 10.0), "2024-05-02": (1, 10.0), "2024-05-03": (1, 10.0)}
+
+
 def test_second_ingest_adds_nothing(spark, data_dir):
     rows = ingest_jobs.second_ingest_noop(spark, os.path.join(data_dir, "sf0.001")).collect()
     assert rows and all(r["rows_first"] == r["rows_second"] and r["new_second"] == 0 for r in rows)
