@@ -112,6 +112,26 @@ def purchase_gaps(sales: DataFrame) -> DataFrame:
     return out.select("id_transaccion", "id_cliente", "fecha_evento", "prev_at", gap.cast("bigint").alias("gap_s"))
 
 
+def cohort_retention(sales: DataFrame, since: str = "2024-01-01 00:00:00", until: str = "2025-10-01 00:00:00") -> DataFrame:
+    """Of the customers who first bought in a month, how many bought in each later month, and for how much.
+
+    Sales dated outside ``since`` to ``until`` (both included) are slips and
+    left out. Sales are added up per customer and month first, so the window
+    over a customer holds at most one row a month.
+    """
+    dated = F.col("fecha_evento").between(F.lit(since).cast("timestamp_ntz"), F.lit(until).cast("timestamp_ntz"))
+    d = dedupe(sales).filter(F.col("id_cliente").isNotNull() & dated)
+    per = d.groupBy("id_cliente", F.trunc("fecha_evento", "month").alias("month")).agg(F.sum(S.amount()).alias("amount"))
+    per = per.withColumn("cohort", F.min("month").over(Window.partitionBy("id_cliente")))
+    months = (F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")
+    active = per.groupBy("cohort", "month").agg(F.count("*").alias("active"), F.coalesce(F.sum("amount"), F.lit(0.0)).alias("revenue"))
+    # Everyone in a cohort bought in its first month.
+    size = F.max(F.when(F.col("month") == F.col("cohort"), F.col("active"))).over(Window.partitionBy("cohort"))
+    return active.withColumn("cohort_size", size).select(
+        "cohort", "month", months.cast("int").alias("months_since"), "cohort_size", "active", (F.col("active") / F.col("cohort_size")).alias("share"), "revenue"
+    )
+
+
 def arrivals_by_madrid_day(sales: DataFrame) -> DataFrame:
     day = F.to_date(tparts.wall_clock("received_at"))
     rows = sales.groupBy(day.alias("day")).agg(F.count("*").alias("rows"))

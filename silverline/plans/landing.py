@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from silverline.session import prepare, read_table_file
@@ -66,6 +66,30 @@ def approx_distinct_events_per_producer(spark: SparkSession, root: str) -> DataF
     return approx_events_per_producer(_rows(spark, root))
 
 
+def silent_hours(rows: DataFrame) -> DataFrame:
+    """Longest stretches of whole UTC hours without a row, between two hours in which the producer sent some.
+
+    The window runs over distinct hours, so its size follows the calendar and
+    not the rows of a busy producer.
+    """
+    hours = rows.filter(F.col("emitted_at").isNotNull()).select("producer", F.date_trunc("hour", "emitted_at").alias("hour")).distinct()
+    before = F.lag("hour").over(Window.partitionBy("producer").orderBy("hour"))
+    gaps = hours.withColumn("silent_from", before + F.expr("INTERVAL 1 HOUR")).filter(F.col("silent_from") < F.col("hour"))
+    length = (F.unix_timestamp("hour") - F.unix_timestamp("silent_from")) / 3600
+    return gaps.select("producer", "silent_from", F.col("hour").alias("silent_until"), length.cast("bigint").alias("hours"))
+
+
+def producer_silent_hours(spark: SparkSession, root: str) -> DataFrame:
+    return silent_hours(_rows(spark, root))
+
+
+PRODUCER_SILENT_HOURS_SQL = """
+WITH h AS (SELECT DISTINCT producer, date_trunc('hour', emitted_at) AS hour FROM parquet_rows WHERE emitted_at IS NOT NULL),
+g AS (SELECT producer, hour, lead(hour) OVER (PARTITION BY producer ORDER BY hour) AS until FROM h)
+SELECT producer, hour + INTERVAL 1 HOUR AS silent_from, until AS silent_until, date_diff('hour', hour, until) - 1 AS hours
+FROM g WHERE date_diff('hour', hour, until) > 1
+"""
+
 PRODUCER_HOURLY_READINGS_SQL = """
 SELECT producer, metric, date_trunc('hour', emitted_at) AS hour, count(*) AS rows,
        count(r) AS readings, avg(r) AS avg_reading, min(r) AS min_reading, max(r) AS max_reading

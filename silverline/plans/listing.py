@@ -454,6 +454,51 @@ def touched_partitions(spark: SparkSession, root: str, max_files: int = 500) ->
 
 # Check SQL (DuckDB over the tables as views) giving the same answers as the
 # reports above, used to check them.
+# ---------- changes of watched folders ----------
+
+def poll_changes(polls: DataFrame) -> DataFrame:
+    """Objects that appeared, were overwritten or disappeared from one poll of a prefix to the next.
+
+    ``polls`` lists every object at every poll. Each object is noted at its own
+    poll and at the following one, so one aggregation compares all neighbouring
+    polls without a join of the listings. Folder markers (keys ending in '/')
+    are no objects, but show that an otherwise empty folder was polled.
+    """
+    w = Window.partitionBy("prefix").orderBy("polled_at")
+    times = polls.select("prefix", "polled_at").distinct().withColumn("next_at", F.lead("polled_at").over(w))
+    objects = polls.filter(~F.endswith("object_key", F.lit("/"))).join(times, ["prefix", "polled_at"])
+    none = F.lit(None).cast("timestamp")
+    here = F.struct(F.col("polled_at").alias("at"), F.col("last_modified").alias("now"), none.alias("before"))
+    following = F.struct(F.col("next_at").alias("at"), none.alias("now"), F.col("last_modified").alias("before"))
+    noted = objects.select("prefix", "object_key", F.inline(F.array(here, following))).filter(F.col("at").isNotNull())
+    compared = noted.groupBy("prefix", F.col("at").alias("polled_at"), "object_key").agg(F.max("now").alias("now"), F.max("before").alias("before"))
+    change = (
+        F.when(F.col("before").isNull(), "added").when(F.col("now").isNull(), "removed").when(F.col("now") != F.col("before"), "overwritten")
+    )
+    return compared.select(
+        "prefix", "polled_at", "object_key", change.alias("change"), F.coalesce("now", "before").alias("last_modified")
+    ).filter(F.col("change").isNotNull())
+
+
+def changes_between_polls(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
+    return poll_changes(read_table_file(spark, root, "listing_polls"))
+
+
+CHANGES_BETWEEN_POLLS_SQL = """
+WITH t AS (SELECT prefix, polled_at, row_number() OVER (PARTITION BY prefix ORDER BY polled_at) AS n
+           FROM (SELECT DISTINCT prefix, polled_at FROM listing_polls)),
+o AS (SELECT prefix, n, object_key, max(last_modified) AS lm FROM listing_polls JOIN t USING (prefix, polled_at)
+      WHERE NOT ends_with(object_key, '/') GROUP BY ALL),
+c AS (SELECT coalesce(a.prefix, b.prefix) AS prefix, coalesce(a.n, b.n + 1) AS n, coalesce(a.object_key, b.object_key) AS object_key,
+             a.lm AS now, b.lm AS before
+      FROM o a FULL OUTER JOIN o b ON a.prefix = b.prefix AND a.object_key = b.object_key AND a.n = b.n + 1)
+SELECT prefix, polled_at, object_key,
+       CASE WHEN before IS NULL THEN 'added' WHEN now IS NULL THEN 'removed' ELSE 'overwritten' END AS change,
+       coalesce(now, before) AS last_modified
+FROM c JOIN t USING (prefix, n) WHERE now IS DISTINCT FROM before
+"""
+
 LIST_FILES_SQL = """
 SELECT object_key, max(last_modified) AS last_modified,
        max_by(size_bytes, last_modified) AS size_bytes,

@@ -50,6 +50,10 @@ def customer_purchase_gaps(spark: SparkSession, root: str) -> DataFrame:
     return ops.purchase_gaps(_sales(spark, root))
 
 
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return ops.cohort_retention(_sales(spark, root))
+
+
 def sales_by_arrival_day_madrid(spark: SparkSession, root: str) -> DataFrame:
     return ops.arrivals_by_madrid_day(_sales(spark, root))
 
@@ -120,6 +124,18 @@ SELECT * EXCLUDE (rn) FROM (
   FROM registros) WHERE rn = 1
 """
 
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH s AS (SELECT id_cliente, date_trunc('month', fecha_evento)::date AS month, cantidad * precio_unitario * (1 - descuento) AS a
+           FROM ({_DISTINCT_SALES_SQL}) WHERE id_cliente IS NOT NULL
+             AND fecha_evento BETWEEN TIMESTAMP '2024-01-01 00:00:00' AND TIMESTAMP '2025-10-01 00:00:00'),
+c AS (SELECT id_cliente, min(month) AS cohort FROM s GROUP BY id_cliente),
+n AS (SELECT cohort, count(*) AS cohort_size FROM c GROUP BY cohort)
+SELECT cohort, month, date_diff('month', cohort, month)::int AS months_since, any_value(cohort_size) AS cohort_size,
+       count(DISTINCT id_cliente) AS active, count(DISTINCT id_cliente) / any_value(cohort_size) AS share,
+       coalesce(sum(a), 0)::double AS revenue
+FROM s JOIN c USING (id_cliente) JOIN n USING (cohort) GROUP BY cohort, month
+"""
+
 CUSTOMER_SPEND_SUMMARY_SQL = f"""
 SELECT id_cliente, count(*) AS sales, sum(a) AS spend, avg(a) AS avg_amount,
        min(fecha_evento) AS first_at, max(fecha_evento) AS last_at

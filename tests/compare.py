@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("bucket_objects", "ingest_payloads", "parquet_rows", "registros", "sensor_runs", "view_specs", "events", "orders", "lineitem")
+TABLES = ("bucket_objects", "ingest_payloads", "parquet_rows", "registros", "sensor_runs", "listing_polls", "view_specs", "events", "orders", "lineitem")
 
 
 def duck(sql: str, root: str) -> pd.DataFrame:
