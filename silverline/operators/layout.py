@@ -95,10 +95,15 @@ def compact(rows: DataFrame, files_per_partition: int = 1) -> DataFrame:
 
 
 def replace_partitions(staged_root: str, dataset_root: str, spark: SparkSession, data_schema: T.StructType) -> None:
-    """Copy the staged partitions into the dataset, replacing only those."""
-    staged = read_hourly(spark, staged_root, data_schema)
+    """Copy the staged partitions into the dataset, replacing only those.
+
+    Rows move by staged file, so a partition keeps at most as many files as
+    were staged for it and a large one is copied by several tasks.
+    """
+    staged = read_hourly(spark, staged_root, data_schema).withColumn("_staged", F.col("_metadata.file_path"))
     (
-        staged.repartition(*HOUR_COLUMNS)
+        staged.repartition(*HOUR_COLUMNS, "_staged")
+        .drop("_staged")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*HOUR_COLUMNS)

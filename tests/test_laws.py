@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from silverline.operators import layout
 from silverline.operators.upsert import KeyedSales
 from silverline.plans import ingest_jobs, listing, parsing, sales, workbooks
 from silverline.plans.ingest import ingest_folder
@@ -127,6 +128,20 @@ def test_a_sale_that_changes_its_date_leaves_the_old_one(spark, tmp_path):
     assert arrive([("c", "2024-05-01", "m")]) == {"2024-05-01": (1, 10.0), "2024-05-02": (1, 10.0), "2024-05-03": (1, 10.0)}
 
 
+def test_compaction_writes_up_to_n_files_a_partition(spark, tmp_path, request):
+    hours = F.lit("2024").alias("year"), F.lit("03").alias("month"), F.lit("05").alias("day"), F.lpad((F.col("id") % 2).cast("string"), 2, "0").alias("hour")
+    spark.range(0, 4000, 1, 12).select("id", *hours).write.partitionBy(*layout.HOUR_COLUMNS).parquet(f"{tmp_path}/hourly")
+    # Spark would join partitions as small as these.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled"))
+    for n in (4, 1):
+        stats = layout.compact_dataset(spark, f"{tmp_path}/hourly", f"{tmp_path}/staged-{n}", n).collect()
+        assert [r["rows"] for r in stats] == [2000, 2000]
+        assert max(r["files"] for r in stats) <= n
+        assert n == 1 or min(r["files"] for r in stats) > 1
+    assert spark.read.parquet(f"{tmp_path}/hourly").select(F.sum("id")).first()[0] == sum(range(4000))
+
+
 def test_second_ingest_adds_nothing(spark, data_dir):
     rows = ingest_jobs.second_ingest_noop(spark, os.path.join(data_dir, "sf0.001")).collect()
     assert rows and all(r["rows_first"] == r["rows_second"] and r["new_second"] == 0 for r in rows)
