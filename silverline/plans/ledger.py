@@ -87,3 +87,10 @@ SELECT l.object_key, l.last_modified, r.attempts IS NOT NULL AS retry
 FROM listed l LEFT JOIN runs r ON l.object_key = r.object_key AND l.last_modified = r.lm
 WHERE coalesce(r.ok, 0) = 0
 """
+
+FAILED_VERSIONS_TO_RETRY_SQL = f"""
+SELECT object_key, lm AS last_modified, count(*) AS attempts, arg_max(status, (started_at, run_id)) AS last_status, max(started_at) AS last_started
+FROM ({_RUN_VERSIONS_SQL}) r
+WHERE EXISTS (FROM bucket_objects b WHERE b.object_key = r.object_key AND b.last_modified = r.lm)
+GROUP BY object_key, lm HAVING count(*) FILTER (WHERE status = 'SUCCESS') = 0
+"""

@@ -573,3 +573,59 @@ SELECT year(lm AT TIME ZONE 'UTC')::int AS year, lpad(month(lm AT TIME ZONE 'UTC
        (sum(size_bytes) / count(*))::double AS avg_bytes
 FROM latest GROUP BY ALL
 """
+
+LOCAL_TIME_PARTS_SQL = """
+SELECT last_modified, year(m)::int AS m_year, month(m)::int AS m_month, day(m)::int AS m_day, hour(m)::int AS m_hour, minute(m)::int AS m_minute,
+       year(u)::int AS u_year, month(u)::int AS u_month, day(u)::int AS u_day, hour(u)::int AS u_hour
+FROM (SELECT DISTINCT last_modified, timezone('Europe/Madrid', last_modified) AS m, timezone('UTC', last_modified) AS u FROM bucket_objects)
+"""
+
+PARTITION_PATH_SQL = """
+SELECT DISTINCT last_modified,
+       strftime(timezone('Europe/Madrid', last_modified), 'year=%Y/month=%m/day=%d/hour=%H/minute=%M/') AS ingest_path,
+       strftime(timezone('UTC', last_modified), 'year=%Y/month=%m/day=%d/hour=%H/') AS hourly_path
+FROM bucket_objects
+"""
+
+_VERSIONS_SQL = """
+SELECT object_key, last_modified, max(size_bytes) AS size_bytes FROM bucket_objects WHERE NOT ends_with(object_key, '/') GROUP BY ALL
+"""
+
+ARRIVALS_PER_HOUR_SQL = f"""
+SELECT regexp_extract(object_key, '^([^/]*/?)', 1) AS zone, date_trunc('hour', last_modified) AS hour, count(*) AS versions,
+       sum(size_bytes)::bigint AS bytes, count(DISTINCT object_key) AS keys
+FROM ({_VERSIONS_SQL}) GROUP BY ALL
+"""
+
+OBJECT_VERSION_HISTORY_SQL = f"""
+SELECT object_key, count(*) AS versions, min(last_modified) AS first_at, max(last_modified) AS last_at,
+       min((epoch_us(last_modified) - epoch_us(before)) / 1e6)::double AS min_gap_s,
+       min_by(size_bytes, last_modified) AS size_first, max_by(size_bytes, last_modified) AS size_last,
+       bool_and(smaller IS NULL OR size_bytes >= smaller) AS grew
+FROM (SELECT *, lag(last_modified) OVER w AS before, lag(size_bytes) OVER w AS smaller FROM ({_VERSIONS_SQL})
+      WINDOW w AS (PARTITION BY object_key ORDER BY last_modified))
+GROUP BY object_key HAVING count(*) >= 2
+"""
+
+ROUTE_TO_TABLES_SQL = f"""
+SELECT table_name, count(*) AS versions, count(DISTINCT object_key) AS keys,
+       list_sort(list(DISTINCT regexp_extract(lower(object_key), '([a-z]+)$', 1))) AS formats, min(last_modified) AS first_at
+FROM (SELECT DISTINCT object_key, last_modified FROM bucket_objects WHERE regexp_matches(lower(object_key), '\\.(csv|xlsx)$'))
+JOIN ({TABLE_NAME_SQL}) USING (object_key) GROUP BY table_name
+"""
+
+CAP_FILES_SQL = """
+SELECT object_key, max(last_modified) AS last_modified, (row_number() OVER (ORDER BY object_key))::int AS rank
+FROM bucket_objects WHERE starts_with(object_key, 'landing/parquet/') AND ends_with(lower(object_key), '.parquet')
+GROUP BY object_key ORDER BY object_key LIMIT 500
+"""
+
+ORGANIZE_BY_HOUR_SQL = f"""
+SELECT object_key, last_modified, year(u)::int AS year, strftime(u, '%m') AS month, strftime(u, '%d') AS day, strftime(u, '%H') AS hour,
+       strftime(u, 'silver/parquet_by_hour/year=%Y/month=%m/day=%d/hour=%H/') || regexp_extract(object_key, '([^/]*)$', 1) AS dest_key
+FROM (SELECT *, timezone('UTC', last_modified) AS u FROM ({CAP_FILES_SQL}))
+"""
+
+TOUCHED_PARTITIONS_SQL = f"""
+SELECT year, month, day, hour, list(object_key ORDER BY object_key) AS keys, count(*) AS files FROM ({ORGANIZE_BY_HOUR_SQL}) GROUP BY ALL
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.functions import time as tparts
+from silverline.functions.sales import COLUMNS
 from silverline.operators import sales as ops
 from silverline.session import cut_lineage, new_work_dir, prepare, read_table_file
 
@@ -237,3 +238,29 @@ FROM (SELECT id_producto, sum(amount) AS revenue, count(*) AS sales FROM ({_SALE
       WHERE id_producto IS NOT NULL GROUP BY id_producto HAVING sum(amount) IS NOT NULL)
 ORDER BY rank LIMIT 10
 """
+
+STAMP_ARRIVAL_SQL = """
+SELECT id_transaccion, source_file, received_at, year(m) AS year, month(m) AS month, day(m) AS day, hour(m) AS hour, minute(m) AS minute
+FROM (SELECT *, timezone('Europe/Madrid', received_at) AS m FROM registros)
+"""
+
+TRANSACTION_COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS nulls, count(DISTINCT {c}) AS distinct_values FROM registros"
+    for c in COLUMNS
+)
+
+VALIDATE_TRANSACTIONS_SQL = """
+SELECT id_transaccion, source_file, received_at, reasons FROM (
+  SELECT *, [x FOR x IN [
+    CASE WHEN cantidad BETWEEN 1 AND 10 THEN NULL ELSE 'cantidad' END,
+    CASE WHEN coste_envio BETWEEN 2 AND 20 THEN NULL ELSE 'coste_envio' END,
+    CASE WHEN descuento BETWEEN 0 AND 0.25 THEN NULL ELSE 'descuento' END,
+    CASE WHEN fecha_evento BETWEEN TIMESTAMP '2024-01-01 00:00:00' AND TIMESTAMP '2025-10-01 00:00:00' THEN NULL ELSE 'fecha_evento' END,
+    CASE WHEN id_cliente >= 1 THEN NULL ELSE 'id_cliente' END,
+    CASE WHEN id_producto BETWEEN 1000 AND 2000 THEN NULL ELSE 'id_producto' END,
+    CASE WHEN regexp_full_match(lower(id_transaccion), '[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}') THEN NULL ELSE 'id_transaccion' END,
+    CASE WHEN lower(regexp_replace(metodo_pago, '^\\s+|\\s+$', '', 'g')) IN ('tarjeta', 'paypal', 'transferencia') THEN NULL ELSE 'metodo_pago' END,
+    CASE WHEN precio_unitario BETWEEN 5 AND 500 THEN NULL ELSE 'precio_unitario' END,
+    CASE WHEN lower(regexp_replace(region, '^\\s+|\\s+$', '', 'g')) IN ('norte', 'sur', 'este', 'oeste', 'centro') THEN NULL ELSE 'region' END
+  ] IF x IS NOT NULL] AS reasons FROM registros) WHERE len(reasons) > 0
+"""
