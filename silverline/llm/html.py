@@ -2,9 +2,11 @@
 
 Markup is stripped to text blocks, one for each line of the page as read. The
 text lengths over a sliding window of blocks surge where the article starts and
-dive where it ends; what lies between is the main text. Blocks in menus,
-headers, footers, sidebars, notices, adverts, forms and reader comments have no
-length, and those inside an article element always count as text.
+dive where it ends; what lies between is the main text.
+Left out are menus, headers, footers, sidebars, notices, adverts, forms and
+reader comments, unless such an element turns out to hold the page's body. Text
+inside an article element counts for more, and text outside by its share of the
+page, so a body beside a small article element surges as well.
 """
 
 from __future__ import annotations
@@ -21,6 +23,12 @@ from pyspark.sql import DataFrame
 #: Blocks summed together, and the characters at which such a sum has surged.
 WINDOW, SURGE = 3, 80
 
+#: How often a character inside an article element counts.
+ARTICLE_WEIGHT = 40
+
+#: Characters that a page's body has at least if it stands in an element named like a part around it.
+BODY = 240
+
 # HTML element names: those without text for readers, page parts around an
 # article, elements without content, and elements inside a line of text.
 UNREAD = frozenset("script style noscript template textarea title iframe object svg math canvas audio video select datalist".split())
@@ -35,6 +43,10 @@ AROUND_WORDS = frozenset(
     "dialog disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice notification pagination paywall popup promo related search share "
     "sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+# Of these, parts that can be longer than the article, and elements that often wrap a whole page.
+LONG_NAMES = frozenset("nav footer aside menu dialog".split())
+LONG_WORDS = frozenset("alertdialog comment comments consent contentinfo cookie cookies dialog disqus footer gdpr modal paywall popup".split())
+WRAPPERS = frozenset("form fieldset".split())
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>|([^<]++|<)""", re.S
@@ -44,10 +56,19 @@ _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*+:\s*+none""", re.
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+class Part:
+    """An element that looks like a part around the article."""
+
+    def __init__(self, long: bool, wrapper: bool) -> None:
+        self.long = long  # can outweigh the article
+        self.wrapper = wrapper  # may hold the body, however short that is
+        self.plain = 0  # characters outside links
+
+
 class Block(NamedTuple):
     text: str
     plain: int  # characters outside links
-    around: bool  # in a part around the article
+    parts: tuple[Part, ...]  # parts around the article that hold it
     article: bool  # in an article or main element
 
 
@@ -60,13 +81,15 @@ def blocks(html: str) -> list[Block]:
     found: list[Block] = []
     pieces: list[str] = []
     plain = 0
-    # Open elements: name, whether around the article, whether in an article, whether in a link.
-    open_elements: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]
+    # Open elements: name, parts around the article, whether in an article, whether in a link.
+    open_elements: list[tuple[str, tuple[Part, ...], bool, bool]] = [("", (), False, False)]
 
     def end_block() -> None:
         nonlocal plain
         if pieces and (text := " ".join("".join(pieces).split())):
             found.append(Block(text, plain, *open_elements[-1][1:3]))
+            for part in found[-1].parts:
+                part.plain += plain
         pieces.clear()
         plain = 0
 
@@ -99,29 +122,58 @@ def blocks(html: str) -> list[Block]:
         if name in VOID:
             continue
         attributes = token[3] or token[6] or ""
-        _, around, article, link = open_elements[-1]
+        _, parts, article, link = open_elements[-1]
         names = _names(attributes) if attributes else set()
+        hidden = bool(attributes and _HIDDEN.search(attributes))
         if name in ("article", "main"):
-            around, article = around and article or bool(names & {"comment", "comments"}), True
-        elif name not in ("html", "body"):
+            for part in parts:
+                part.wrapper = True
+            article = True
+            around = hidden or bool(names & {"comment", "comments"})
+        else:
             title = article and (name == "header" or "header" in names)  # an article's own heading
-            around = around or not title and (name in AROUND or bool(names & AROUND_WORDS)) or bool(attributes and _HIDDEN.search(attributes))
-        open_elements.append((name, around, article, link or name == "a"))
+            around = name not in ("html", "body") and (hidden or not title and (name in AROUND or bool(names & AROUND_WORDS)))
+        if around:
+            parts += (Part(hidden or name in LONG_NAMES or bool(names & LONG_WORDS), name in WRAPPERS),)
+        open_elements.append((name, parts, article, link or name == "a"))
     end_block()
     return found
 
 
+def _surging(lengths: np.ndarray) -> np.ndarray:
+    """Which blocks have text and lie in a window that has surged."""
+    surged = np.convolve(lengths, np.ones(WINDOW)) >= SURGE
+    # Window i ends at block i.
+    return (lengths > 0) & np.logical_or.reduce([surged[i : i + len(lengths)] for i in range(WINDOW)])
+
+
+def _between(lines: list[Block]) -> list[Block]:
+    """The blocks between surge and dive."""
+    if not lines:
+        return []
+    article = np.array([b.article for b in lines])
+    size = np.array([len(b.text) for b in lines])
+    text = np.array([b.plain if 2 * b.plain >= len(b.text) else 0 for b in lines])
+    outside = np.where(article, 0, text)
+    share = outside.sum() / max(1, outside.sum() + size[article].sum())
+    inside = _surging(np.where(article, ARTICLE_WEIGHT * size, 0)) | _surging(share * outside)
+    return [b for b, kept in zip(lines, inside) if kept]
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks joined by an empty line; empty if the page has none."""
     lines = blocks(html or "")
-    if any(b.article and not b.around for b in lines):
-        lengths = [SURGE if b.article and not b.around else 0 for b in lines]
-    else:
-        lengths = [0 if b.around or 2 * b.plain < len(b.text) else b.plain for b in lines]
-    sums = np.convolve(lengths, np.ones(WINDOW, int)) if lines else np.zeros(0, int)
-    surged = sums >= SURGE
-    # Window i ends at block i: a block lies between surge and dive if a window over it has surged.
-    return "\n\n".join(b.text for i, b in enumerate(lines) if lengths[i] and surged[i : i + WINDOW].any())
+    total = sum(b.plain for b in lines)
+
+    def left_out(part: Part, long: bool) -> bool:
+        """Whether a part is around the article indeed: it is the body if it holds most of the page's text."""
+        return 2 * part.plain <= total or part.long and long or not part.wrapper and part.plain < BODY
+
+    open_ = [b for b in lines if not any(left_out(p, True) for p in b.parts)]
+    if sum(len(b.text) * ARTICLE_WEIGHT if b.article else b.plain for b in open_) < SURGE:
+        # Next to nothing is left, so even a long notice or dialog may be the body.
+        open_ = [b for b in lines if not any(left_out(p, False) for p in b.parts)]
+    return "\n\n".join(b.text for b in _between(open_))
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", keep: Sequence[str] = (), key: str = "page_id") -> DataFrame:

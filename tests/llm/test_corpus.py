@@ -212,6 +212,22 @@ def test_main_text(page, text):
     assert html.main_text(page) == text
 
 
+BODY = "<p>" + "long text " * 20 + "</p>"
+BODY_TEXT = "long text " * 19 + "long text"
+
+
+@pytest.mark.parametrize("around", ["<aside>{}</aside>", "<div class=sidebar>{}</div>", "<nav>{}</nav>"])
+def test_a_teaser_article_does_not_hide_the_body(around):
+    teaser = around.format("<article><h3>Other story</h3><p>Read what else happened.</p></article>")
+    assert html.main_text(f"<div>{BODY * 3}</div>{teaser}") == "\n\n".join([BODY_TEXT] * 3)
+    # Outside a sidebar the teaser may be text of the page, but the body stays.
+    assert BODY_TEXT in html.main_text(f"<article>Other story</article><div>{BODY * 3}</div>")
+
+
+def test_long_comments_are_not_the_article():
+    assert html.main_text(f"<div>{BODY}</div><div id=comments>{BODY * 5}</div>") == BODY_TEXT
+
+
 def test_pipeline_runs_whole_on_odd_rows(spark, documents, tmp_path):
     # A null id, which several stages must carry along.
     rows = documents.unionByName(documents.where("doc_id = 3").withColumn("doc_id", F.lit(None).cast("long")).withColumn("text", F.lit("No id but words")))
