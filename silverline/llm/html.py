@@ -2,7 +2,7 @@
 
 Markup is stripped to text blocks, one for each line of the page as read. The
 text lengths over a sliding window of blocks surge where the article starts and
-dive where it ends; what lies between is the main text.
+dive where it ends; all that lies between is the main text, short blocks too.
 Left out are menus, headers, footers, sidebars, notices, adverts, forms and
 reader comments, unless such an element turns out to hold the page's body. Text
 inside an article element counts for more, and text outside by its share of the
@@ -47,6 +47,8 @@ AROUND_WORDS = frozenset(
 LONG_NAMES = frozenset("nav footer aside menu dialog".split())
 LONG_WORDS = frozenset("alertdialog comment comments consent contentinfo cookie cookies dialog disqus footer gdpr modal paywall popup".split())
 WRAPPERS = frozenset("form fieldset".split())
+# A name that starts with one of these tells what an element has or lacks, not what it is.
+ABOUT_CONTENT = frozenset("has no with without".split())
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>|([^<]++|<)""", re.S
@@ -73,7 +75,13 @@ class Block(NamedTuple):
 
 
 def _names(attributes: str) -> set[str]:
-    return {w.lower() for m in _NAMES.finditer(attributes) for w in _WORD.findall(m[1] or m[2] or m[3] or "")}
+    found: set[str] = set()
+    for m in _NAMES.finditer(attributes):
+        for name in (m[1] or m[2] or m[3] or "").split():
+            words = [w.lower() for w in _WORD.findall(name)]
+            if words and words[0] not in ABOUT_CONTENT:
+                found.update(words)
+    return found
 
 
 def blocks(html: str) -> list[Block]:
@@ -148,7 +156,7 @@ def _surging(lengths: np.ndarray) -> np.ndarray:
 
 
 def _between(lines: list[Block]) -> list[Block]:
-    """The blocks between surge and dive."""
+    """The blocks from the first surge to the last dive; on a page too short to surge, from the first text to the last."""
     if not lines:
         return []
     article = np.array([b.article for b in lines])
@@ -157,7 +165,8 @@ def _between(lines: list[Block]) -> list[Block]:
     outside = np.where(article, 0, text)
     share = outside.sum() / max(1, outside.sum() + size[article].sum())
     inside = _surging(np.where(article, ARTICLE_WEIGHT * size, 0)) | _surging(share * outside)
-    return [b for b, kept in zip(lines, inside) if kept]
+    found = np.flatnonzero(inside if inside.any() else article | (text > 0))
+    return lines[found[0] : found[-1] + 1] if len(found) else []
 
 
 def main_text(html: str | None) -> str:

@@ -224,10 +224,24 @@ def test_a_teaser_article_does_not_hide_the_body(around):
     assert BODY_TEXT in html.main_text(f"<article>Other story</article><div>{BODY * 3}</div>")
 
 
+@pytest.mark.parametrize("wrapper", ["form", "div class='content has-sidebar'", "div id=no-comments", "div class='layout sidebar-right'"])
+def test_a_wrapper_does_not_empty_the_page(wrapper):
+    page = f"<nav>Home</nav><{wrapper}>{BODY * 2}</{wrapper.split()[0]}><footer>{BODY}</footer>"
+    assert html.main_text(page) == f"{BODY_TEXT}\n\n{BODY_TEXT}"
+
+
 def test_long_comments_are_not_the_article():
     assert html.main_text(f"<div>{BODY}</div><div id=comments>{BODY * 5}</div>") == BODY_TEXT
 
 
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_short_blocks_and_short_pages_are_kept(element):
+    lines = [f"Line {i}" for i in range(9)]
+    verse = "".join(f"<li>{x}</li>" for x in lines)
+    assert html.main_text(f"<{element}>{BODY}<ul>{verse}</ul>{BODY}</{element}>").split("\n\n") == [BODY_TEXT, *lines, BODY_TEXT]
+    assert html.main_text(f"<nav>Home</nav><{element}><p>Short.</p></{element}>") == "Short."
+
+
 def test_pipeline_runs_whole_on_odd_rows(spark, documents, tmp_path):
     # A null id, which several stages must carry along.
     rows = documents.unionByName(documents.where("doc_id = 3").withColumn("doc_id", F.lit(None).cast("long")).withColumn("text", F.lit("No id but words")))
