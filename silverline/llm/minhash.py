@@ -6,8 +6,10 @@ Every document is a set of hashed shingles, and its sketch holds the smallest
 1. Documents with equal sets are one from here on, so exact copies never meet.
 2. Inverted lists: a document is listed under each run of ``RUN`` neighbouring
    values of its sketch. Two sets over the threshold share such a run almost
-   surely (missed about once in a million pairs at 0.85), while texts that only
-   share a common phrase rarely do. Lists with the same members count once.
+   surely (missed less than once in 100,000 pairs at 0.8), while texts that
+   only share a common phrase rarely do. One value more or less can break every such
+   run of a set of up to ``FEW``, so these are also listed under runs of
+   ``FEW_RUN``. Lists with the same members count once.
 3. In each list the union of two sketches estimates their similarity. Plausible
    links, with a wide margin below the threshold, join documents to clusters.
 4. Every cluster is decided on the full sets.
@@ -33,6 +35,9 @@ from silverline.session import checkpoint_root, cut_lineage
 
 SKETCH, RUN, LISTED = 64, 3, 32
 
+#: Sets so small that they need shorter runs: at 0.8, sets of 4 and 5 values link with only two neighbours in common.
+FEW, FEW_RUN = 5, 2
+
 #: How far below the threshold an estimate may lie: over four standard deviations.
 MARGIN = 0.2
 
@@ -86,12 +91,14 @@ def _listed(sketches: DataFrame) -> DataFrame:
             values, offsets = ragged(batch.column("hashes"))
             row = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
             place = np.arange(len(values)) - offsets[row]
-            starts = np.flatnonzero((place < LISTED) & (place + offsets[row] + RUN <= offsets[row + 1]))
-            lists = np.zeros(len(starts), np.uint64)
-            for i in range(RUN):
-                lists = mix(lists ^ values[starts + i])
-            members = batch.column("member").to_numpy()[row[starts]]
-            yield pa.RecordBatch.from_arrays([pa.array(lists.view(np.int64)), pa.array(members)], ["list", "member"])
+            few = np.diff(offsets)[row] <= FEW
+            for run_length, chosen in ((RUN, place < LISTED), (FEW_RUN, few)):
+                starts = np.flatnonzero(chosen & (place + offsets[row] + run_length <= offsets[row + 1]))
+                lists = np.zeros(len(starts), np.uint64)
+                for i in range(run_length):
+                    lists = mix(lists ^ values[starts + i])
+                members = batch.column("member").to_numpy()[row[starts]]
+                yield pa.RecordBatch.from_arrays([pa.array(lists.view(np.int64)), pa.array(members)], ["list", "member"])
 
     return sketches.select("member", "hashes").mapInArrow(run, "list long, member long")
 

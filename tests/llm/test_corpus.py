@@ -72,6 +72,25 @@ def test_near_duplicates_match_all_pairs(documents, texts, empty):
     assert minhash.near_duplicates(empty).count() == 0
 
 
+def test_short_near_duplicates_match_all_pairs(spark):
+    rng = random.Random(8)
+    rows = []
+    for n in range(5, 16):
+        for _ in range(30):
+            own = words(rng, n)
+            rows += [" ".join(own), " ".join(own[1:]), " ".join(own[:-1])]
+    sets = [{tuple(w[j : j + 5]) for j in range(max(1, len(w) - 4))} for w in map(str.split, rows)]
+    group = list(range(len(rows)))
+    for _ in range(3):
+        for a in range(0, len(rows), 3):  # only the three texts made from the same words can link
+            for i, j in ((a, a + 1), (a, a + 2), (a + 1, a + 2)):
+                if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
+                    group[i] = group[j] = min(group[i], group[j])
+    table = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in minhash.near_duplicates(table, threshold=0.8, shingle=5).collect()}
+    assert got == dict(enumerate(group))
+
+
 def test_repeated_passages_match_all_windows(documents, texts, empty):
     found = {i: (t or "").encode().split() for i, t in texts.items()}
     seen = collections.Counter(tuple(w[j : j + 35]) for w in found.values() for j in range(len(w) - 34))
