@@ -188,8 +188,10 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.85, shingle: int
     # The rest of a set follows from its identity, so any row of a class will do.
     texts = cut_lineage(filled.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("member"), F.first("n_shingles").alias("n_shingles"), F.first("hashes").alias("hashes")))
     listed = cut_lineage(_listed(texts))
-    lists = listed.groupBy("list").agg(F.count("*").alias("n"), F.sum(F.shiftright(F.xxhash64("member"), 24)).alias("who")).where("n > 1")
-    lists = lists.groupBy("n", "who").agg(F.min("list").alias("list")).select("list")
+    who = F.sum(F.shiftright(F.xxhash64("member"), 24)).alias("who")
+    also = F.bit_xor(F.xxhash64("member", F.lit(1))).alias("also")
+    lists = listed.groupBy("list").agg(F.count("*").alias("n"), who, also).where("n > 1")
+    lists = lists.groupBy("n", "who", "also").agg(F.min("list").alias("list")).select("list")
     rows = in_blocks(listed.join(lists, "list"), "list", "member", F.lit(SKETCH), TOGETHER).join(texts.select("member", "n_shingles", "hashes"), "member")
     clusters = components(_links(rows, ["list", "lo", "hi"], threshold, sketched=True))
     # Full sets only of the texts in a cluster, from their first document. Clusters grow with the table, so they are never broadcast.

@@ -91,6 +91,16 @@ def test_short_near_duplicates_match_all_pairs(spark):
     assert got == dict(enumerate(group))
 
 
+def test_pairs_whose_member_hashes_have_equal_sums_both_link(spark):
+    rng = random.Random(9)
+    rows = []
+    for pair in ((4649, 5480), (986, 3270)):  # the sums of their hashes agree to 40 bits
+        own = words(rng, 100)
+        rows += [(pair[0], " ".join(own)), (pair[1], " ".join(own[1:]))]
+    got = {r["doc_id"]: r["component_id"] for r in minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {4649: 4649, 5480: 4649, 986: 986, 3270: 986}
+
+
 def test_repeated_passages_match_all_windows(documents, texts, empty):
     found = {i: (t or "").encode().split() for i, t in texts.items()}
     seen = collections.Counter(tuple(w[j : j + 35]) for w in found.values() for j in range(len(w) - 34))
