@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silverline.llm import bpe, bytestrings, html, language, minhash, mixture, passages, sharding, vectorgraph, vectors, vptree
+from silverline.llm import bpe, bytestrings, html, language, minhash, mixture, passages, search, sharding, vectorgraph, vectors, vptree
 from silverline.session import cut_lineage, checkpoint_root, read_table_file
 
 #: Words are runs of anything but ASCII white space.
@@ -94,3 +94,8 @@ def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
         .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
         .withColumn("kept", F.col("vec_id") == F.col("component_id"))
     )
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that rank highest for every benchmark item."""
+    return search.search(read_table_file(spark, root, "benchmark"), read_table_file(spark, root, "documents"), top=20)
