@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silverline.llm import bpe, bytestrings, html, language, minhash, mixture, passages, search, sharding, vectorgraph, vectors, vptree
+from silverline.llm import bpe, bytestrings, html, language, minhash, mixture, ngrams, passages, search, sharding, vectorgraph, vectors, vptree
 from silverline.session import cut_lineage, checkpoint_root, read_table_file
 
 #: Words are runs of anything but ASCII white space.
@@ -99,3 +99,10 @@ def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
     """The 20 documents that rank highest for every benchmark item."""
     return search.search(read_table_file(spark, root, "benchmark"), read_table_file(spark, root, "documents"), top=20)
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Trigram model score of every document, learned from six sevenths of the ids; the others are held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scores = ngrams.score_texts(read_table_file(spark, root, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

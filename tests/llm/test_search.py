@@ -47,7 +47,6 @@ ITEMS = [(1, "cat mat"), (2, "Ñandú ÑANDÚ ñandú cat cat"), (3, None), (4,
 @pytest.mark.parametrize("item_bytes", [search.ITEM_BYTES, 700])
 def test_search_equals_scoring_every_document(spark, monkeypatch, item_bytes):
     monkeypatch.setattr(search, "ITEM_BYTES", item_bytes)
-    monkeypatch.setattr(search, "CELLS", 60)
     documents = spark.createDataFrame([(*d, "x", 1) for d in DOCUMENTS], "doc_id long, text string, item string, n int").repartition(5)
     items = spark.createDataFrame([(*i, 5) for i in ITEMS + ITEMS[:1]], "item_id long, text string, doc_id int")
     found = search.search(items, documents, top=8)
