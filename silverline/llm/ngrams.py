@@ -28,7 +28,7 @@ from silverline.llm.texthash import SLICE_BYTES, Words, lower_ascii, mix, slices
 from silverline.session import new_work_dir
 
 #: Bytes of text in a block, about.
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 8_000_000
 
 #: One in so many training documents teaches the mixture weights.
 TUNED = 8
@@ -239,10 +239,9 @@ class _Model:
     def score(self, answers: Iterator[pa.RecordBatch], blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens, doc_ids, counts, _ in self._counted(answers, blocks):
             bucket, chances = self._chances(tokens, counts, self._texts, self._total)
-            weights = self._weights[bucket]
-            mixed = weights[:, 0] / (self._known + 1)
+            mixed = self._weights[bucket, 0] / (self._known + 1)
             for n, chance in enumerate(chances, 1):
-                mixed += weights[:, n] * chance
+                mixed += self._weights[bucket, n] * chance
             base = np.log10((counts[0] + 1) / (self._total + self._known + 1))
             sums = [np.add.reduceat(values, tokens.first) for values in ((counts[0] > 0).astype(np.int64), base, np.log10(mixed))]
             columns = [pa.array(doc_ids, pa.int64()), pa.array(tokens.counts), pa.array(sums[0]), pa.array(np.full(len(doc_ids), self._total)), pa.array(sums[1]), pa.array(sums[2])]
