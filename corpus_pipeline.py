@@ -10,22 +10,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.llm import bpe, jobs, language, minhash, mixture, passages
-from silverline.session import new_work_dir
+from silverline.session import cut_lineage, new_work_dir
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language (no text or no letter); fill in a missing language."""
-    found = language.identify(docs.select(*COLUMNS), language.train(docs, F.lit(True)))
-    kept = found.where(F.col("lang_pred") != language.UNKNOWN)
-    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
+    """Drop documents in no language (no text or no letter); fill in a missing language.
+
+    Where no document has a language to learn from, the missing ones become ``und``.
+    """
+    model = language.train(docs, F.lit(True))
+    found = language.identify(docs.select(*COLUMNS), model)
+    in_language = F.col("lang_pred") != language.UNKNOWN if model else F.col("text").rlike(r"\p{L}")
+    return found.where(in_language).withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near duplicates (five-word shingles, similarity 0.8 or more)."""
-    kept = minhash.near_duplicates(docs, threshold=0.8, shingle=5).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id"))).select(*COLUMNS)
+    """Keep one document of each class of near duplicates (five-word shingles, similarity 0.8 or more).
+
+    Repeated rows are one document. Documents without an id are told apart by their texts.
+    """
+    # Above all given ids, so that a document with an id stays rather than its copy without one.
+    from_text = F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64("text"), 2)
+    key = F.coalesce(F.col("doc_id"), from_text)
+    classes = minhash.near_duplicates(docs.select(key.alias("doc_id"), "text"), threshold=0.8, shingle=5)
+    kept = cut_lineage(classes.where("kept").groupBy(F.col("doc_id").alias("kept_id")).agg(F.count("*").alias("rows")))
+    single = docs.join(kept.where("rows = 1"), key == F.col("kept_id"))
+    repeated = docs.join(kept.where("rows > 1"), key == F.col("kept_id")).dropDuplicates(["kept_id", "text"])
+    return single.unionByName(repeated).select(*COLUMNS)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
