@@ -16,12 +16,16 @@ repeating the copy from the staged folder.
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from silverline.functions import time as tparts
 from silverline.session import cut_lineage
+from silverline.storage import path_exists
 
 HOUR_COLUMNS = ("year", "month", "day", "hour")
 MINUTE_COLUMNS = ("year", "month", "day", "hour", "minute")
@@ -39,11 +43,7 @@ def write_minute_dataset(stamped: DataFrame, root: str) -> DataFrame:
     Existing folders are never rewritten (append mode); Parquet is written
     with Spark's default Snappy compression.
     """
-    padded = {
-        "year": F.lpad(F.col("year").cast("string"), 4, "0"),
-        **{c: F.lpad(F.col(c).cast("string"), 2, "0") for c in MINUTE_COLUMNS[1:]},
-    }
-    stamped.withColumns(padded).write.mode("append").partitionBy(*MINUTE_COLUMNS).parquet(root)
+    stamped.withColumns(_minute_text()).write.mode("append").partitionBy(*MINUTE_COLUMNS).parquet(root)
     spark = stamped.sparkSession
     back = spark.read.parquet(root).select(F.col("_metadata.file_path").alias("f"))
     return back.groupBy(_folder_of(F.col("f"), MINUTE_COLUMNS).alias("path")).agg(
@@ -51,6 +51,20 @@ def write_minute_dataset(stamped: DataFrame, root: str) -> DataFrame:
     )
 
 
+def _minute_text() -> dict[str, F.Column]:
+    return {"year": F.lpad(F.col("year").cast("string"), 4, "0"), **{c: F.lpad(F.col(c).cast("string"), 2, "0") for c in MINUTE_COLUMNS[1:]}}
+
+
+def write_minute_copy(stamped: DataFrame, root: str, batch: str, batch_id: int) -> None:
+    """Store one batch of stamped rows under ``year=YYYY/.../minute=mm/<batch>=n/`` folders.
+
+    Writing a batch again replaces it. The rows of a minute share a few files
+    of even size, however many tasks hold them.
+    """
+    rows = stamped.withColumns(_minute_text()).withColumn(batch, F.lit(batch_id))
+    rows.hint("rebalance", *[F.col(c) for c in MINUTE_COLUMNS]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*MINUTE_COLUMNS, batch).parquet(root)
+
+
 def hour_schema(data_schema: T.StructType) -> T.StructType:
     """Data columns plus the four partition columns as text."""
     fields = [f for f in data_schema.fields if f.name not in HOUR_COLUMNS]
@@ -185,11 +199,31 @@ def _merge_schemas(a: T.StructType, b: T.StructType) -> T.StructType:
     return T.StructType(list(out.values()))
 
 
-def path_exists(spark: SparkSession, root: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(path))
+def stored_file_sizes(spark: SparkSession, dataset_root: str) -> DataFrame:
+    """Files, rows, row groups and bytes of every partition, from the Parquet footers.
+
+    Tasks read the footers themselves, through the file systems that pyarrow
+    knows, so no data page is read. ``rows`` counts what the files hold.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").load(dataset_root)
+
+    def footers(batches):
+        for batch in batches:
+            found = []
+            for path in batch.column("path").to_pylist():
+                store, name = FileSystem.from_uri(path) if "://" in path else (LocalFileSystem(), path.removeprefix("file:"))
+                with store.open_input_file(name) as file:
+                    footer = pq.read_metadata(file)
+                found.append((footer.num_row_groups, footer.num_rows))
+            groups, rows = zip(*found) if found else ((), ())
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(groups, pa.int64()), pa.array(rows, pa.int64())], [*batch.schema.names, "row_groups", "rows"])
+
+    measured = files.select("path", "length").mapInArrow(footers, "path string, length bigint, row_groups bigint, rows bigint")
+    parts = {c: F.regexp_extract("path", f"/{c}=([^/]*)/", 1).alias(c) for c in HOUR_COLUMNS}
+    return measured.select("*", parts["year"].cast("int").alias("year"), *[parts[c] for c in HOUR_COLUMNS[1:]]).groupBy(*HOUR_COLUMNS).agg(
+        F.count("*").alias("files"), F.sum("rows").alias("rows"), F.sum("row_groups").alias("row_groups"),
+        F.sum("length").alias("bytes"), F.min("length").alias("min_file_bytes"), F.max("length").alias("max_file_bytes"),
+    )
 
 
 def compact_dataset(spark: SparkSession, dataset_root: str, staging_root: str, files_per_partition: int = 1) -> DataFrame:

@@ -1,12 +1,15 @@
 """Catalog tables of the ingest: create, append by name, count, views, SQL.
 
 Each logical table ``<namespace>.<name>`` is an external Parquet table with
-an explicit location under the warehouse root. Its columns are stored there
-too (``_schemas``), so a new session, or one that used another warehouse in
-between, attaches it again as it was. Rows are written per ingest
+an explicit location under the warehouse root. Its columns and folder are
+stored there too (``_schemas``), as are the views (``_views.json``), so a new
+session, or one that used another warehouse in between, attaches them again as
+they were. Rows are written per ingest
 batch into the partition ``_batch_id = n`` with ``INSERT OVERWRITE ...
 PARTITION``: writing a batch again replaces exactly that batch, which makes
 a retried or restarted load idempotent. ``read`` hides the batch column.
+Compaction writes a table anew in another folder and then switches to it by
+replacing its small schema file.
 """
 
 from __future__ import annotations
@@ -19,16 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from silverline.functions.paths import physical_table_name
+from silverline.storage import child_names, path_exists, read_text, replace_text
 
 BATCH_COLUMN = "_batch_id"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-
 def quote(name: str) -> str:
     """Quote an identifier so spaces and other characters are allowed."""
     return "`" + name.replace("`", "``") + "`"
@@ -50,7 +48,8 @@ class Warehouse:
         return f"{quote(self.namespace)}.{quote(physical_table_name(logical))}"
 
     def location(self, logical: str) -> str:
-        return f"{self.root}/{self.namespace}/{physical_table_name(logical)}"
+        folder = (self._stored(logical) or {}).get("folder", physical_table_name(logical))
+        return f"{self.root}/{self.namespace}/{folder}"
 
     # ----- catalog state -----
     def _entry(self, logical: str):
@@ -77,10 +76,15 @@ class Warehouse:
     def _attach(self, logical: str, schema: T.StructType, info: dict | None) -> None:
         """Point the catalog entry at this warehouse.
 
-        An entry of another warehouse must be external, so replacing it removes
-        no data; that warehouse attaches its table again when it is next used.
+        An entry of another warehouse is replaced only in a catalog that this
+        application has to itself, and only if it is external, so no data goes;
+        that warehouse attaches its table again when it is next used. In a
+        shared catalog each warehouse needs a namespace of its own.
         """
         if info is not None:
+            elsewhere = not (info.get("Location") or "").removeprefix("file:").startswith(self.root.removeprefix("file:") + "/")
+            if elsewhere and self.spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+                raise RuntimeError(f"{self.ident(logical)} belongs to another warehouse of this catalog; use another namespace")
             if (info.get("Type") or "").upper() != "EXTERNAL":
                 raise RuntimeError(f"{self.ident(logical)} is a managed table at another location")
             self.spark.sql(f"DROP TABLE {self.ident(logical)}")
@@ -90,22 +94,24 @@ class Warehouse:
             f"USING parquet PARTITIONED BY ({BATCH_COLUMN}) LOCATION '{self.location(logical)}'"
         )
         # Batches written by an earlier session are registered again.
-        if _exists(self.spark, self.location(logical)):
+        if path_exists(self.spark, self.location(logical)):
             self.spark.sql(f"ALTER TABLE {self.ident(logical)} RECOVER PARTITIONS")
 
-    def _schema_file(self, logical: str):
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_schemas/{physical_table_name(logical)}.json")
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+    def _schema_file(self, logical: str) -> str:
+        return f"{self.root}/_schemas/{physical_table_name(logical)}.json"
+
+    def _stored(self, logical: str) -> dict | None:
+        text = read_text(self.spark, self._schema_file(logical))
+        return json.loads(text) if text else None
 
     def _stored_schema(self, logical: str) -> T.StructType | None:
-        files, path = self._schema_file(logical)
-        if not files.exists(path):
-            return None
-        stream = files.open(path)
-        try:
-            return T.StructType.fromJson(json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")))
-        finally:
-            stream.close()
+        stored = self._stored(logical)
+        return T.StructType.fromJson(stored) if stored else None
+
+    def tables(self) -> list[str]:
+        """Names of all tables of this warehouse, whatever the catalog knows."""
+        files = [f for f in child_names(self.spark, f"{self.root}/_schemas") if f.endswith(".json") and not f.startswith(".")]
+        return sorted(json.loads(read_text(self.spark, f"{self.root}/_schemas/{f}")).get("name", f.removesuffix(".json")) for f in files)
 
     def columns(self, logical: str) -> list[tuple[str, str]]:
         """(name, type) of the table's data columns, batch column excluded."""
@@ -117,12 +123,7 @@ class Warehouse:
         """Create the table with ``schema`` if absent; True when created."""
         if self.exists(logical):
             return False
-        files, path = self._schema_file(logical)
-        stream = files.create(path, True)
-        try:
-            stream.write(bytearray(schema.json().encode()))
-        finally:
-            stream.close()
+        replace_text(self.spark, self._schema_file(logical), json.dumps(schema.jsonValue() | {"name": logical, "folder": physical_table_name(logical)}))
         self._attach(logical, schema, self._entry(logical))
         return True
 
@@ -153,9 +154,57 @@ class Warehouse:
         self.exists(logical)
         return self.spark.table(self.ident(logical)).drop(BATCH_COLUMN)
 
+    def read_batch(self, logical: str, batch_id: int) -> DataFrame:
+        self.exists(logical)
+        return self.spark.table(self.ident(logical)).where(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
+
     def row_count(self, logical: str) -> int:
         return self.read(logical).count()
 
+    def file_count(self, logical: str) -> int:
+        """Data files that hold the table's rows."""
+        self.exists(logical)
+        return self.spark.table(self.ident(logical)).agg(F.countDistinct("_metadata.file_path")).first()[0]
+
+    def compact(self, logical: str, files: int = 1, unfinished: list[int] = ()) -> None:
+        """Rewrite the table into at most ``files`` data files, its rows and columns unchanged.
+
+        The new files are complete before the table switches to them, in one
+        step, so a stop leaves either the old files or the new ones in use.
+        ``unfinished`` batches, which a restarted load will write again, keep a
+        partition and files of their own. Nothing else may write to the table
+        meanwhile. The old folder stays in the store, unused.
+        """
+        self.exists(logical)
+        folder = f"{physical_table_name(logical)}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.root}/{self.namespace}/{folder}"
+        whole, batch = self.spark.table(self.ident(logical)), F.col(BATCH_COLUMN)
+        whole.where(~batch.isin(*unfinished)).drop(BATCH_COLUMN).repartition(max(1, files)).write.parquet(f"{path}/{BATCH_COLUMN}=0")
+        for n in unfinished:
+            rows = whole.where(batch == n).drop(BATCH_COLUMN)
+            if not rows.isEmpty():
+                rows.write.parquet(f"{path}/{BATCH_COLUMN}={n}")
+        replace_text(self.spark, self._schema_file(logical), json.dumps(self._stored(logical) | {"name": logical, "folder": folder}))
+        self.exists(logical)
+
+    # ----- views -----
+    def store_views(self, specs: list[tuple[str, int, str]]) -> None:
+        """Keep the definitions of views with the warehouse, in place of earlier ones."""
+        replace_text(self.spark, f"{self.root}/_views.json", json.dumps([list(s) for s in specs]))
+
+    def open(self) -> list[tuple[str, str, list[str], int]]:
+        """Attach all tables and views to this session: (kind, name, columns, rows) of each.
+
+        Views are created again in their order. One whose SQL no longer
+        resolves is left out.
+        """
+        served = [("table", name, [c for c, _ in self.columns(name)], self.row_count(name)) for name in self.tables()]
+        specs = [tuple(s) for s in json.loads(read_text(self.spark, f"{self.root}/_views.json") or "[]")]
+        for name, _, status, rows in refresh_views(self.spark, specs):
+            if status == "created":
+                served.append(("view", name, self.spark.table(quote(name)).columns, rows))
+        return served
+
 
 def append_by_name(table: Warehouse, logical: str, rows: DataFrame, batch_id: int) -> str:
     """Append ``rows`` to ``logical``, creating it from their schema if absent.

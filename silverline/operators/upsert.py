@@ -26,16 +26,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.functions import sales as S
+from silverline.storage import path_exists
 
 VERSION = ["source_file", "received_at"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-
 class KeyedSales:
     def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
         self.spark = spark
@@ -44,7 +39,7 @@ class KeyedSales:
 
     def _read(self, name: str) -> DataFrame | None:
         path = f"{self.root}/{name}"
-        return self.spark.read.parquet(path) if _exists(self.spark, path) else None
+        return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
 
     def _write(self, df: DataFrame, name: str, part: str) -> None:
         df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(f"{self.root}/{name}")
@@ -81,7 +76,7 @@ class KeyedSales:
         # Only the touched buckets are read, by folder (at most ``buckets``).
         touched = sorted(r[0] for r in won.select("bucket").distinct().collect())
         merged = won
-        old_folders = [f for f in (f"{self.root}/rows/bucket={b}" for b in touched) if _exists(self.spark, f)]
+        old_folders = [f for f in (f"{self.root}/rows/bucket={b}" for b in touched) if path_exists(self.spark, f)]
         if old_folders:
             old = self.spark.read.option("basePath", f"{self.root}/rows").parquet(*old_folders).drop("versions")
             merged = old.unionByName(won)
@@ -111,7 +106,7 @@ class KeyedSales:
         fs = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         for staged in fs.globStatus(pattern) or []:
             staging = staged.getPath().getParent().getParent().toString()
-            if not _exists(self.spark, f"{staging}/swapped/_SUCCESS"):
+            if not path_exists(self.spark, f"{staging}/swapped/_SUCCESS"):
                 self._swap_in(staging)
 
     def table(self) -> DataFrame:

@@ -13,7 +13,9 @@ One call handles every new file version:
    rejected, like unreadable or unsupported files;
 5. each table's rows are stamped with the Madrid calendar parts of their
    file's modification time and written into the table's partition for
-   this batch (``INSERT OVERWRITE ... PARTITION``, so a retry replaces);
+   this batch (``INSERT OVERWRITE ... PARTITION``, so a retry replaces) and,
+   if asked for, into a copy with a folder for each arrival minute; cells
+   that do not fit their column's type load as null and are recorded;
 6. only then are the handled versions committed to the ledger, and
    rejected ones to the quarantine list;
 7. views are refreshed and each table's row count is reported.
@@ -36,15 +38,22 @@ from pyspark.sql import types as T
 
 from silverline.functions import paths
 from silverline.functions import time as tparts
-from silverline.operators.tables import Warehouse, refresh_views
+from silverline.operators.layout import write_minute_copy
+from silverline.operators.tables import BATCH_COLUMN, Warehouse, refresh_views
 from silverline.session import MADRID, cut_lineage
 from silverline.sources.payloads import column_types, parse_payloads, typed_value
+from silverline.storage import path_exists
 
 LEDGER_SCHEMA = (
     "object_key string, last_modified timestamp, format string, table_name string, "
     "status string, reason string, rows bigint, batch_id bigint"
 )
 
+MISFIT_SCHEMA = (
+    "table_name string, object_key string, last_modified timestamp, row_no bigint, "
+    "column_name string, type string, value string, batch_id bigint"
+)
+
 # Recorded for a version that disappeared before its batch was finished; it is new again if it comes back.
 GONE = "disappeared"
 
@@ -71,19 +80,14 @@ class IngestResult:
     new_versions: int = 0
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-
 class Ledger:
     """Ingest bookkeeping under ``<warehouse>/_ingest``.
 
     ``manifest/batch_id=n`` lists a batch's versions before any write;
     ``ledger/batch_id=n`` records every handled version after the writes;
-    ``quarantine/batch_id=n`` keeps the rejected ones with their reason. A
-    batch with a manifest and no ledger entry is unfinished.
+    ``quarantine/batch_id=n`` keeps the rejected ones with their reason, and
+    ``misfits/batch_id=n`` every cell that did not fit its column. A batch
+    with a manifest and no ledger entry is unfinished.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -92,7 +96,7 @@ class Ledger:
 
     def _read(self, name: str, schema: str) -> DataFrame | None:
         path = f"{self.root}/{name}"
-        if not _exists(self.spark, path):
+        if not path_exists(self.spark, path):
             return None
         return self.spark.read.schema(schema).parquet(path)
 
@@ -113,10 +117,18 @@ class Ledger:
             out.append({r[0] for r in df.select("batch_id").distinct().collect()} if df is not None else set())
         return out[0], out[1]
 
-    def _write(self, name: str, df: DataFrame, batch_id: int) -> None:
+    def misfits(self) -> DataFrame:
+        """Cells that loaded as null because they did not fit their column's type."""
+        found = self._read("misfits", MISFIT_SCHEMA)
+        return (self.spark.createDataFrame([], MISFIT_SCHEMA) if found is None else found).drop("batch_id")
+
+    def record_misfits(self, cells: DataFrame, batch_id: int) -> None:
+        self._write("misfits", cells, batch_id, in_one_file=False)
+
+    def _write(self, name: str, df: DataFrame, batch_id: int, in_one_file: bool = True) -> None:
+        df = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         (
-            df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .coalesce(1)
+            (df.coalesce(1) if in_one_file else df.hint("rebalance"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
@@ -143,6 +155,8 @@ def ingest(
     stop_hook=None,
     order_cols: tuple[str, ...] = ("last_modified", "object_key"),
     parallel_tables: int = 8,
+    minute_copy: bool = False,
+    list_again=None,
 ) -> IngestResult:
     """Load every new file version into its table and report the outcomes.
 
@@ -155,6 +169,10 @@ def ingest(
     which version of a new table defines its columns); extra columns named
     here must be present in ``versions``.
     ``parallel_tables``: how many table writes run at once.
+    ``minute_copy``: also keep each table's rows as Parquet files in folders
+    of their arrival minute (see ``minute_copy_root``).
+    ``list_again()`` returns the versions there are now. A version that was
+    overwritten before its content was read is then left to the next run.
     """
     ledger = Ledger(spark, warehouse_root)
     extra = [c for c in order_cols if c not in ("object_key", "last_modified")]
@@ -166,7 +184,7 @@ def ingest(
         v = cut_lineage(v)
         n_new = v.count()
     manifests, committed = ledger.batches()
-    options = (payloads, warehouse_root, namespace, tz, stop_hook, order_cols, parallel_tables)
+    options = (payloads, warehouse_root, namespace, tz, stop_hook, order_cols, parallel_tables, minute_copy, list_again)
     batches, tables = [], {}
     for batch_id in sorted(manifests - committed):
         recorded = ledger.manifest(batch_id)
@@ -179,6 +197,9 @@ def ingest(
         tables |= _ingest_batch(spark, ledger, v, batches[-1], *options)
     with _phase("views"):
         views = refresh_views(spark, view_specs) if view_specs else []
+        if view_specs:
+            created = {name for name, _, status, _ in views if status == "created"}
+            Warehouse(spark, warehouse_root, namespace).store_views([v for v in view_specs if v[0] in created])
     if not batches:
         return IngestResult(spark.createDataFrame([], LEDGER_SCHEMA).drop("batch_id", "reason"), {}, views, None, 0)
     report = spark.read.schema(LEDGER_SCHEMA).parquet(f"{ledger.root}/ledger")
@@ -188,7 +209,7 @@ def ingest(
 
 def _ingest_batch(
     spark: SparkSession, ledger: Ledger, v: DataFrame, batch_id: int, payloads: DataFrame, warehouse_root: str,
-    namespace: str, tz: str, stop_hook, order_cols: tuple[str, ...], parallel_tables: int,
+    namespace: str, tz: str, stop_hook, order_cols: tuple[str, ...], parallel_tables: int, minute_copy: bool, list_again,
 ) -> dict[str, int]:
     """Load the versions ``v`` of one recorded batch; returns the row counts of its tables."""
     wh = Warehouse(spark, warehouse_root, namespace)
@@ -196,6 +217,8 @@ def _ingest_batch(
     content = payloads.select("object_key", "last_modified", "content").join(v, ["object_key", "last_modified"], "left_semi")
     with _phase("parse"):
         parsed = cut_lineage(parse_payloads(content))
+        if list_again:
+            v = cut_lineage(v.join(list_again().select("object_key", "last_modified"), ["object_key", "last_modified"], "left_semi"))
     meta = (
         v.withColumn("format", paths.file_format("object_key"))
         .withColumn("table_name", paths.table_name("object_key"))
@@ -222,7 +245,7 @@ def _ingest_batch(
         )
     loaded = decided.filter(F.col("status") == "loaded").select("object_key", "last_modified", "table_name")
     rows = parsed.join(loaded, ["object_key", "last_modified"]).select(
-        "table_name", "object_key", "last_modified", "names", F.explode("records").alias("rec")
+        "table_name", "object_key", "last_modified", "names", F.posexplode("records").alias("place", "rec")
     )
     names = sorted(decided.filter(F.col("status") == "loaded").select("table_name").distinct().toPandas()["table_name"])
     if len(names) > 1:
@@ -241,7 +264,7 @@ def _ingest_batch(
         cols = wh.columns(name)
         src = rows.filter(F.col("table_name") == name)
         data = [
-            typed_value(F.get(F.col("rec"), F.array_position("names", F.lit(c)).cast("int") - 1), t).alias(c)
+            typed_value(F.get(F.col("rec"), F.array_position(F.transform("names", F.lower), F.lit(c.lower())).cast("int") - 1), t).alias(c)
             for c, t in cols
             if c.lower() not in tparts.PARTS
         ]
@@ -251,6 +274,8 @@ def _ingest_batch(
         wh.write_batch(name, table_rows, batch_id)
         if stop_hook:
             stop_hook("after", name, table_rows, wh, batch_id)
+        if minute_copy:
+            write_minute_copy(wh.read_batch(name, batch_id), minute_copy_root(wh, name), BATCH_COLUMN, batch_id)
         return name
 
     with _phase("write tables"):
@@ -261,6 +286,9 @@ def _ingest_batch(
             # once keeps the executors busy instead of idling between jobs.
             with ThreadPoolExecutor(max_workers=parallel_tables) as pool:
                 written = list(pool.map(write_table, names))
+    with _phase("misfit cells"):
+        if written:
+            ledger.record_misfits(_misfit_cells(rows, wh, written), batch_id)
     # A stopped attempt may have written rows of files that have disappeared since.
     gone = recorded.join(v, ["object_key", "last_modified"], "left_anti").withColumn("table_name", paths.table_name("object_key"))
     for name in {r[0] for r in gone.select("table_name").distinct().collect()} - set(written):
@@ -277,6 +305,46 @@ def _ingest_batch(
         return dict(zip(written, pool.map(wh.row_count, written)))
 
 
+def minute_copy_root(wh: Warehouse, table: str) -> str:
+    """Folder of a table's copy by arrival minute."""
+    return f"{wh.root}/by_minute/{paths.physical_table_name(table)}"
+
+
+def _misfit_cells(rows: DataFrame, wh: Warehouse, tables: list[str]) -> DataFrame:
+    """Cells with a value that has no place in their column's type."""
+    types = rows.sparkSession.createDataFrame([(t, {c.lower(): kind for c, kind in wh.columns(t) if kind != "string"}) for t in tables], "table_name string, types map<string,string>")
+
+    def misfit(cell) -> F.Column:
+        kind, lost = F.element_at("types", F.lower(cell["names"])), F.lit(False)
+        for t in ("bigint", "double", "boolean", "timestamp_ntz"):
+            lost = F.when(kind == t, typed_value(cell["rec"], t).isNull()).otherwise(lost)
+        return lost & typed_value(cell["rec"], "string").isNotNull()
+
+    found = rows.join(types, "table_name").withColumn("cell", F.explode(F.filter(F.arrays_zip("names", "rec"), misfit)))
+    return found.select(
+        "table_name", "object_key", "last_modified", (F.col("place") + 1).cast("bigint").alias("row_no"), F.col("cell.names").alias("column_name"),
+        F.element_at("types", F.lower("cell.names")).alias("type"), typed_value(F.col("cell.rec"), "string").alias("value"),
+    )
+
+
+def compact_tables(spark: SparkSession, warehouse_root: str, files: int = 1, namespace: str = "silver") -> DataFrame:
+    """Merge the data files of every ingested table into at most ``files``.
+
+    Returns table_name, files_before, files_after and rows of the tables that
+    hold rows. What later ingests treat as new does not change, and a load
+    that was stopped can still be finished.
+    """
+    wh = Warehouse(spark, warehouse_root, namespace)
+    manifests, committed = Ledger(spark, warehouse_root).batches()
+    done = []
+    for table in wh.tables():
+        before = wh.file_count(table)
+        if before:
+            wh.compact(table, files, sorted(manifests - committed))
+            done.append((table, before, wh.file_count(table), wh.row_count(table)))
+    return spark.createDataFrame(done, "table_name string, files_before bigint, files_after bigint, rows bigint")
+
+
 def _decide(meta: DataFrame, wh: Warehouse, order_cols: list[str]) -> DataFrame:
     """Status of each version, in (last_modified, object_key) order per table.
 

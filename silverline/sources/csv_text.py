@@ -38,8 +38,17 @@ DELIMITERS = (",", "\t", ";", "|")
 # other quote is an ordinary character. A record is such sections and other
 # characters up to a line break outside them. Possessive quantifiers keep the
 # match linear in the record length.
-QUOTED_RE = r'(?<![^,;|\t\r\n])"(?:[^"]++|"")*+"'
-RECORD_RE = rf'(?:[^"\r\n]++|{QUOTED_RE}|")++'
+def _quoted_re(delimiters: str) -> str:
+    return rf'(?<![^{delimiters}\r\n])"(?:[^"]++|"")*+"'
+
+
+def record_re(delimiters: str) -> str:
+    """One record of a file in which any of ``delimiters`` (regular expression text) ends a field."""
+    return rf'(?:[^"\r\n]++|{_quoted_re(delimiters)}|")++'
+
+
+# The delimiter is not known yet when the first record is looked at.
+ANY_DELIMITER = r",;|\t"
 
 
 def _field_re(d: str) -> str:
@@ -63,7 +72,7 @@ def _split(record: Column, delim: Column) -> Column:
 
 
 def _count_outside_quotes(text: Column, d: str) -> Column:
-    bare = F.regexp_replace(text, QUOTED_RE, "")
+    bare = F.regexp_replace(text, _quoted_re(ANY_DELIMITER), "")
     return F.length(bare) - F.length(F.replace(bare, F.lit(d), F.lit("")))
 
 
@@ -121,8 +130,11 @@ def parse(payloads: DataFrame) -> DataFrame:
         .when(~F.col("_utf8"), F.lit("invalid_utf8"))
     )
 
-    def from_records(recs: Column) -> Column:
-        return let(F.struct(recs.alias("r"), detect_delimiter(F.get(recs, 0)).alias("d")), from_delimited)
+    def from_delimiter(delim: Column) -> Column:
+        records = F.when(delim == "", F.regexp_extract_all("_text", F.lit(record_re("")), 0))
+        for d in DELIMITERS:
+            records = records.when(delim == d, F.regexp_extract_all("_text", F.lit(record_re(d)), 0))
+        return let(F.struct(records.alias("r"), delim.alias("d")), from_delimited)
 
     def from_delimited(b: Column) -> Column:
         fields = F.filter(
@@ -150,8 +162,8 @@ def parse(payloads: DataFrame) -> DataFrame:
             padded.alias("records"),
         )
 
-    rec_list = F.regexp_extract_all("_text", F.lit(RECORD_RE), 0)
-    parsed = decoded.withColumn("_p", F.when(F.col("_utf8") & F.col("_nonempty"), let(rec_list, from_records)))
+    delimiter = detect_delimiter(F.regexp_extract("_text", record_re(ANY_DELIMITER), 0))
+    parsed = decoded.withColumn("_p", F.when(F.col("_utf8") & F.col("_nonempty"), let(delimiter, from_delimiter)))
     readable = F.col("_nonempty") & F.col("_utf8") & F.coalesce(F.col("_p.ok"), F.lit(False))
     return parsed.select(
         "object_key",

@@ -12,10 +12,13 @@ Spark's ``binaryFile`` source, so the operators run unchanged on a bucket.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.functions import paths
+from silverline.storage import modified_micros
 
 
 def listing_from_path(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
@@ -30,7 +33,7 @@ def listing_from_path(spark: SparkSession, root: str, glob: str | None = None) -
         reader = reader.option("pathGlobFilter", glob)
     files = reader.load(root).select("path", "modificationTime", "length")
     return files.select(
-        _relative(F.col("path"), root).alias("object_key"),
+        relative_key(F.col("path"), root).alias("object_key"),
         F.col("modificationTime").alias("last_modified"),
         F.col("length").alias("size_bytes"),
         F.lit(None).cast("string").alias("etag"),
@@ -102,7 +105,7 @@ def loose_parquet(listing: DataFrame, prefix: str = "landing/parquet/") -> DataF
     return latest_objects(under(listing, prefix).filter(paths.is_parquet("object_key")))
 
 
-def _relative(path: F.Column, root: str) -> F.Column:
+def relative_key(path: F.Column, root: str) -> F.Column:
     """A file path relative to ``root`` (scheme and authority ignored)."""
     tail = root.rstrip("/").split("://")[-1].lstrip("/")
     return F.regexp_extract(path, r"^.*?" + _quote(tail) + r"/(.*)$", 1)
@@ -111,11 +114,16 @@ def _relative(path: F.Column, root: str) -> F.Column:
 def payloads_from_path(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root`` as ``object_key, last_modified, content``.
 
-    The shape the ingest reads; keys are relative to ``root``.
+    The shape the ingest reads; keys are relative to ``root``. Spark's reader
+    passes over empty files, so these few are added from the folder's listing.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    return files.select(
-        _relative(F.col("path"), root).alias("object_key"),
-        F.col("modificationTime").alias("last_modified"),
-        "content",
+    found = files.select(relative_key(F.col("path"), root).alias("object_key"), F.col("modificationTime").alias("last_modified"), "content")
+    listed = spark.createDataFrame([(unquote(p),) for p in files.inputFiles()], "path string").select(relative_key(F.col("path"), root).alias("object_key"))
+    empty = [r[0] for r in listed.join(found.select("object_key"), "object_key", "left_anti").collect()]
+    if not empty:
+        return found
+    rows = [(key, modified_micros(spark, f"{root.rstrip('/')}/{key}")) for key in empty]
+    return found.unionByName(
+        spark.createDataFrame(rows, "object_key string, micros long").select("object_key", F.timestamp_micros("micros").alias("last_modified"), F.lit(b"").alias("content"))
     )

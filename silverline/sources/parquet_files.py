@@ -15,5 +15,5 @@ def read_merged(spark: SparkSession, root: str) -> DataFrame:
     file relative to ``root``.
     """
     df = spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true").parquet(root)
-    key = _relative(F.url_decode(F.col("_metadata.file_path")), root)
+    key = relative_key(F.url_decode(F.col("_metadata.file_path")), root)
     return df.select(key.alias("file_key"), *[F.col(f"`{c}`") for c in df.columns])

@@ -98,15 +98,21 @@ def column_types(parsed: DataFrame) -> DataFrame:
 
 
 def typed_value(cell: Column, dtype: str) -> Column:
-    """A cell converted to a column type."""
+    """A cell converted to a column type; null if it does not fit.
+
+    A ``bigint`` column takes decimal numbers that are whole, ``double`` any
+    decimal number, ``boolean`` the spellings of ``BOOL_VALUES``.
+    """
     text, num, moment = cell["text"], cell["number"], cell["moment"]
-    whole = F.when(num == F.floor(num), num.try_cast("bigint"))
     if dtype == "bigint":
-        return F.coalesce(whole, text.try_cast("bigint"))
+        exact = text.try_cast("decimal(38,18)")
+        whole = F.when(num == F.floor(num), num.try_cast("bigint"))
+        written = F.when(text.rlike(csv_text.INT_RE), text.try_cast("bigint")).when(text.rlike(csv_text.FLOAT_RE) & (exact == F.floor(exact)), exact.try_cast("bigint"))
+        return F.coalesce(whole, written)
     if dtype == "double":
-        return F.coalesce(num, text.try_cast("double"))
+        return F.coalesce(num, F.when(text.rlike(csv_text.FLOAT_RE), text.try_cast("double")))
     if dtype == "boolean":
-        return F.when(text.isin("True", "TRUE", "true"), F.lit(True)).when(text.isin("False", "FALSE", "false"), F.lit(False))
+        return F.when(text.isin(*csv_text.BOOL_VALUES), F.lower(text) == "true")
     if dtype == "timestamp_ntz":
         return F.coalesce(moment, text.try_cast("timestamp_ntz"))
     rendered = F.when(num == F.floor(num), num.try_cast("bigint").cast("string")).otherwise(num.cast("string"))

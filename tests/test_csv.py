@@ -14,6 +14,7 @@ FILES = {
     "bad_utf8.csv": b"a,b\n\xff\xfe,1\n",
     "empty.csv": b"",
     "header_only.csv": b"id|fecha|valor\n",
+    "pipes.csv": b'a,b\n5;" pipe,1\n6;" pipe,2\n7|"x,3\n',
     "crlf_tab.csv": b"a\tb\r\n1\t2\r\n",
 }
 
@@ -33,6 +34,8 @@ def test_dialects_and_headers(spark):
     assert p["one_column.csv"]["delimiter"] == "" and p["one_column.csv"]["records"] == [["1"], [None], ["3"]]
     assert p["header_only.csv"]["readable"] and p["header_only.csv"]["records"] == []
     assert p["crlf_tab.csv"]["records"] == [["1", "2"]]
+    # Only the file's own delimiter starts a field, so these quotes are ordinary characters.
+    assert p["pipes.csv"]["records"] == [['5;" pipe', "1"], ['6;" pipe', "2"], ['7|"x', "3"]]
 
 
 def test_unreadable_files(spark):
