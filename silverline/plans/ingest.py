@@ -41,7 +41,8 @@ from silverline.functions import time as tparts
 from silverline.operators.layout import write_minute_copy
 from silverline.operators.tables import BATCH_COLUMN, Warehouse, refresh_views
 from silverline.session import MADRID, cut_lineage
-from silverline.sources.payloads import column_types, parse_payloads, typed_value
+from silverline.sources.listing import LARGE_CSV_BYTES, ingest_inputs
+from silverline.sources.payloads import cells, cells_of, parse_payloads, read_large_csv, typed_value, types_of
 from silverline.storage import path_exists
 
 LEDGER_SCHEMA = (
@@ -157,6 +158,8 @@ def ingest(
     parallel_tables: int = 8,
     minute_copy: bool = False,
     list_again=None,
+    large_files: DataFrame | None = None,
+    position: str | None = None,
 ) -> IngestResult:
     """Load every new file version into its table and report the outcomes.
 
@@ -173,6 +176,10 @@ def ingest(
     of their arrival minute (see ``minute_copy_root``).
     ``list_again()`` returns the versions there are now. A version that was
     overwritten before its content was read is then left to the next run.
+    ``large_files``: ``object_key, last_modified, path`` of CSV versions too
+    large for one task; they are read from their paths, not from ``payloads``.
+    ``position``: name of a further column in new tables for each row's place
+    in its file, from 1.
     """
     ledger = Ledger(spark, warehouse_root)
     extra = [c for c in order_cols if c not in ("object_key", "last_modified")]
@@ -184,7 +191,7 @@ def ingest(
         v = cut_lineage(v)
         n_new = v.count()
     manifests, committed = ledger.batches()
-    options = (payloads, warehouse_root, namespace, tz, stop_hook, order_cols, parallel_tables, minute_copy, list_again)
+    options = (payloads, warehouse_root, namespace, tz, stop_hook, order_cols, parallel_tables, minute_copy, list_again, large_files, position)
     batches, tables = [], {}
     for batch_id in sorted(manifests - committed):
         recorded = ledger.manifest(batch_id)
@@ -210,31 +217,42 @@ def ingest(
 def _ingest_batch(
     spark: SparkSession, ledger: Ledger, v: DataFrame, batch_id: int, payloads: DataFrame, warehouse_root: str,
     namespace: str, tz: str, stop_hook, order_cols: tuple[str, ...], parallel_tables: int, minute_copy: bool, list_again,
+    large_files: DataFrame | None, position: str | None,
 ) -> dict[str, int]:
     """Load the versions ``v`` of one recorded batch; returns the row counts of its tables."""
     wh = Warehouse(spark, warehouse_root, namespace)
     recorded = ledger.manifest(batch_id)
-    content = payloads.select("object_key", "last_modified", "content").join(v, ["object_key", "last_modified"], "left_semi")
+    small, large = v, []
+    if large_files is not None:
+        found = large_files.join(v, ["object_key", "last_modified"], "left_semi")
+        small = v.join(found, ["object_key", "last_modified"], "left_anti")
+        large = [read_large_csv(spark, f["path"], f["object_key"], f["last_modified"]) for f in found.collect()]
+    content = payloads.select("object_key", "last_modified", "content").join(small, ["object_key", "last_modified"], "left_semi")
     with _phase("parse"):
         parsed = cut_lineage(parse_payloads(content))
         if list_again:
             v = cut_lineage(v.join(list_again().select("object_key", "last_modified"), ["object_key", "last_modified"], "left_semi"))
+    found = parsed.select("object_key", "last_modified", "readable", "reason", "names", F.size("records").alias("n_rows"))
+    if large:
+        found = found.unionByName(spark.createDataFrame([m for m, _ in large], "object_key string, last_modified timestamp, readable boolean, reason string, names array<string>, n_rows bigint"))
     meta = (
         v.withColumn("format", paths.file_format("object_key"))
         .withColumn("table_name", paths.table_name("object_key"))
-        .join(parsed.select("object_key", "last_modified", "readable", "reason", "names", F.size("records").alias("n_rows")),
-              ["object_key", "last_modified"], "left")
+        .join(found, ["object_key", "last_modified"], "left")
     )
     with _phase("decide"):
-        decided = _decide(meta, wh, list(order_cols))
+        decided = _decide(meta, wh, list(order_cols), position)
         decided = cut_lineage(decided)
 
     # Only the version that creates a table fixes its column types, so types
     # are inferred from those versions' cells alone.
     with _phase("types"):
         defining = decided.filter(F.col("defines")).select("object_key", "last_modified", "table_name", "names")
-        sample = parsed.join(defining.select("object_key", "last_modified"), ["object_key", "last_modified"], "left_semi")
-        types = column_types(sample).groupBy("object_key", "last_modified").agg(
+        sample = cells(parsed.join(defining.select("object_key", "last_modified"), ["object_key", "last_modified"], "left_semi"))
+        for _, records in large:
+            if records is not None:
+                sample = sample.unionByName(cells_of(records.join(defining.select("object_key", "last_modified"), ["object_key", "last_modified"], "left_semi")))
+        types = types_of(sample).groupBy("object_key", "last_modified").agg(
             F.transform(F.array_sort(F.collect_list(F.struct("pos", "type"))), lambda x: x["type"]).alias("types")
         )
         schemas = (
@@ -255,9 +273,14 @@ def _ingest_batch(
         with _phase("stage rows"):
             rows.write.partitionBy("table_name").parquet(staging)
         rows = spark.read.schema(rows.schema).parquet(staging)
+    # Large files go straight from their lines to the table.
+    for (key, time_, *_), records in large:
+        mine = loaded.where((F.col("object_key") == key) & (F.col("last_modified") == time_)).first() if records is not None else None
+        if mine:
+            rows = rows.unionByName(records.select(F.lit(mine["table_name"]).alias("table_name"), "object_key", "last_modified", "names", "place", "rec"))
     for r in schemas:
         fields = [T.StructField(n, T._parse_datatype_string(t)) for n, t in zip(r["names"], r["types"])]
-        fields = [f for f in fields if f.name.lower() not in tparts.PARTS]
+        fields = [f for f in fields if f.name.lower() not in (*tparts.PARTS, position)] + ([T.StructField(position, T.LongType())] if position else [])
         wh.create(r["table_name"], T.StructType(fields + [T.StructField(p, T.LongType()) for p in tparts.PARTS]))
 
     def write_table(name: str) -> str:
@@ -266,8 +289,10 @@ def _ingest_batch(
         data = [
             typed_value(F.get(F.col("rec"), F.array_position(F.transform("names", F.lower), F.lit(c.lower())).cast("int") - 1), t).alias(c)
             for c, t in cols
-            if c.lower() not in tparts.PARTS
+            if c.lower() not in (*tparts.PARTS, position)
         ]
+        if position:
+            data.append((F.col("place") + 1).cast("bigint").alias(position))
         table_rows = tparts.stamp_arrival(src.select("last_modified", *data), "last_modified", tz).drop("last_modified")
         if stop_hook:
             stop_hook("before", name, table_rows, wh, batch_id)
@@ -345,7 +370,7 @@ def compact_tables(spark: SparkSession, warehouse_root: str, files: int = 1, nam
     return spark.createDataFrame(done, "table_name string, files_before bigint, files_after bigint, rows bigint")
 
 
-def _decide(meta: DataFrame, wh: Warehouse, order_cols: list[str]) -> DataFrame:
+def _decide(meta: DataFrame, wh: Warehouse, order_cols: list[str], position: str | None = None) -> DataFrame:
     """Status of each version, in (last_modified, object_key) order per table.
 
     The first readable version of a table that does not exist yet defines
@@ -362,7 +387,7 @@ def _decide(meta: DataFrame, wh: Warehouse, order_cols: list[str]) -> DataFrame:
 
     def key_set(c):
         lowered = F.transform(c, lambda x: F.lower(x))
-        return F.array_sort(F.array_distinct(F.filter(lowered, lambda x: ~x.isin(*tparts.PARTS))))
+        return F.array_sort(F.array_distinct(F.filter(lowered, lambda x: ~x.isin(*tparts.PARTS, *([position] if position else [])))))
 
     w = Window.partitionBy("table_name").orderBy(*order_cols)
     ok_format = F.col("format").isin("csv", "xlsx")
@@ -394,10 +419,7 @@ def _decide(meta: DataFrame, wh: Warehouse, order_cols: list[str]) -> DataFrame:
 
 
 def ingest_folder(spark: SparkSession, root: str, warehouse_root: str, namespace: str = "silver",
-                  view_specs: list | None = None, **options) -> IngestResult:
+                  view_specs: list | None = None, large_csv_bytes: int = LARGE_CSV_BYTES, **options) -> IngestResult:
     """Ingest every new file under ``root`` (keys relative to it)."""
-    from silverline.sources.listing import payloads_from_path
-
-    payloads = payloads_from_path(spark, root)
-    return ingest(spark, payloads.select("object_key", "last_modified"), payloads, warehouse_root, namespace,
-                  view_specs=view_specs, **options)
+    versions, payloads, large = ingest_inputs(spark, root, large_csv_bytes)
+    return ingest(spark, versions, payloads, warehouse_root, namespace, view_specs=view_specs, large_files=large, **options)

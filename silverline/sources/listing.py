@@ -111,16 +111,37 @@ def relative_key(path: F.Column, root: str) -> F.Column:
     return F.regexp_extract(path, r"^.*?" + _quote(tail) + r"/(.*)$", 1)
 
 
-def payloads_from_path(spark: SparkSession, root: str) -> DataFrame:
+#: CSV files above this size are read by many tasks instead of as one payload.
+LARGE_CSV_BYTES = 256_000_000
+
+
+def ingest_inputs(spark: SparkSession, root: str, large_csv_bytes: int = LARGE_CSV_BYTES) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What the ingest needs of a folder: all versions, payloads, and the paths of large CSV files."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    large = files.where((F.col("length") > large_csv_bytes) & F.lower("path").endswith(".csv")).select(
+        relative_key(F.col("path"), root).alias("object_key"), F.col("modificationTime").alias("last_modified"), "path"
+    )
+    payloads = payloads_from_path(spark, root, large_csv_bytes)
+    return payloads.select("object_key", "last_modified").unionByName(large.drop("path")), payloads, large
+
+
+def payloads_from_path(spark: SparkSession, root: str, large_csv_bytes: int | None = None) -> DataFrame:
     """Every file under ``root`` as ``object_key, last_modified, content``.
 
-    The shape the ingest reads; keys are relative to ``root``. Spark's reader
+    The shape the ingest reads; keys are relative to ``root``. CSV files above
+    ``large_csv_bytes``, if given, are left out. Spark's reader
     passes over empty files, so these few are added from the folder's listing.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    found = files.select(relative_key(F.col("path"), root).alias("object_key"), F.col("modificationTime").alias("last_modified"), "content")
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    files = reader.load(root)
+    read = files
+    if large_csv_bytes is not None:
+        # Filters on the length alone keep the content of other files from being read.
+        books = reader.option("pathGlobFilter", "*.[xX][lL][sS]*").load(root)
+        read = files.where(F.col("length") <= large_csv_bytes).unionByName(books.where(F.col("length") > large_csv_bytes))
+    found = read.select(relative_key(F.col("path"), root).alias("object_key"), F.col("modificationTime").alias("last_modified"), "content")
     listed = spark.createDataFrame([(unquote(p),) for p in files.inputFiles()], "path string").select(relative_key(F.col("path"), root).alias("object_key"))
-    empty = [r[0] for r in listed.join(found.select("object_key"), "object_key", "left_anti").collect()]
+    empty = [r[0] for r in listed.join(files.select(relative_key(F.col("path"), root).alias("object_key")), "object_key", "left_anti").collect()]
     if not empty:
         return found
     rows = [(key, modified_micros(spark, f"{root.rstrip('/')}/{key}")) for key in empty]

@@ -9,11 +9,11 @@ arrays of cells ``struct<text, number, moment, is_date>`` aligned with
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.functions import paths
-from silverline.sources import csv_text, workbook
+from silverline.sources import csv_lines, csv_text, workbook
 
 CELL = "struct<text:string,number:double,moment:timestamp_ntz,is_date:boolean>"
 
@@ -43,21 +43,49 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
 
 def cells(parsed: DataFrame) -> DataFrame:
     """Long format: one row per data row and header column."""
-    rows = parsed.filter("readable").select(
-        "object_key", "last_modified", "format", "names", F.posexplode("records").alias("i", "rec")
-    )
-    return rows.select(
+    return cells_of(parsed.filter("readable").select("object_key", "last_modified", "format", "names", F.posexplode("records").alias("place", "rec")))
+
+
+def cells_of(records: DataFrame) -> DataFrame:
+    """Cells of data records (``names``, ``place`` from 0, ``rec``)."""
+    return records.select(
         "object_key",
         "last_modified",
         "format",
-        (F.col("i") + 1).cast("bigint").alias("row_no"),
+        (F.col("place") + 1).cast("bigint").alias("row_no"),
         F.posexplode(F.arrays_zip(F.col("names").alias("n"), F.col("rec").alias("c"))).alias("pos", "z"),
     ).select(
         "object_key", "last_modified", "format", "row_no", "pos", F.col("z.n").alias("column_name"), F.col("z.c").alias("cell")
     )
 
 
+def read_large_csv(spark: SparkSession, path: str, object_key: str, last_modified) -> tuple[tuple, DataFrame | None]:
+    """One large CSV version, read by many tasks.
+
+    Returns what ``parse_payloads`` tells of it (object_key, last_modified,
+    readable, reason, names, number of data rows) and its records, or None if
+    it is unreadable.
+    """
+    header = csv_lines.read_header(spark, path)
+    if header is None:
+        return (object_key, last_modified, False, "no_header", None, None), None
+    records = csv_lines.read_records(spark, path, header["delimiter"], len(header["names"]))
+    rows, fits = records.agg(F.count("*"), F.bool_and("fits")).first()
+    if fits is False:
+        return (object_key, last_modified, False, "record_longer_than_header", None, None), None
+    names = F.array(*[F.lit(n) for n in header["names"]])
+    found = records.select(
+        F.lit(object_key).alias("object_key"), F.lit(last_modified).alias("last_modified"), F.lit("csv").alias("format"), names.alias("names"), "place", F.transform("fields", _csv_cell).alias("rec")
+    )
+    return (object_key, last_modified, True, None, header["names"], rows), found
+
+
 def column_types(parsed: DataFrame) -> DataFrame:
+    """``types_of`` the cells of parsed versions."""
+    return types_of(cells(parsed))
+
+
+def types_of(c: DataFrame) -> DataFrame:
     """One type per (version, column) from its non-null cells.
 
     CSV text: ``bigint`` / ``double`` / ``boolean`` / ``string``, a column
@@ -66,7 +94,6 @@ def column_types(parsed: DataFrame) -> DataFrame:
     numbers, ``double`` when all are numeric (or there are none), else
     ``string``.
     """
-    c = cells(parsed)
     text = F.col("cell.text")
     num = F.col("cell.number")
     flags = csv_text.value_kind_flags(text)

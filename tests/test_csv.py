@@ -1,8 +1,11 @@
 """CSV payload parsing on small made-up files, odd ones included."""
 
 import datetime as dt
+import random
 
-from silverline.sources import csv_text
+import pytest
+
+from silverline.sources import csv_lines, csv_text
 
 # Made-up file contents for the test.
 FILES = {
@@ -38,6 +41,45 @@ def test_dialects_and_headers(spark):
     assert p["pipes.csv"]["records"] == [['5;" pipe', "1"], ['6;" pipe', "2"], ['7|"x', "3"]]
 
 
+@pytest.mark.parametrize("delimiter", [",", ";", "\t", "|"])
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_divided_reading_gives_the_same_cells(spark, tmp_path, delimiter, end):
+    """Blocks of 300 bytes cut records, quoted line breaks and doubled quotes anywhere."""
+    rng = random.Random(end + delimiter)
+    other = "|" if delimiter == ";" else ";"
+    cells = ["a", '"q"', f'"x{delimiter}y"', f'"one{end}two"', '5" pipe', '"d""q"', "", "NA", " ", f'"{end}{end}"', "ñ", f'"a""{end}""b"', f'{other}"']
+    lines = ["" if rng.random() < 0.1 else delimiter.join(rng.choice(cells) for _ in range(rng.choice([2, 3, 3]))) for _ in range(300)]
+    path = tmp_path / "t.csv"
+    path.write_bytes(f"\ufeff a {delimiter}b{delimiter} c{end}{end.join(lines)}{end}".encode())
+    small_blocks = spark.newSession()
+    small_blocks.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    small_blocks.conf.set("spark.sql.files.openCostInBytes", "0")
+    header = csv_lines.read_header(small_blocks, str(path))
+    found = csv_lines.read_records(small_blocks, str(path), header["delimiter"], len(header["names"])).collect()
+    whole = csv_text.parse(spark.createDataFrame([("t.csv", dt.datetime(2024, 1, 1), path.read_bytes())], "object_key string, last_modified timestamp, content binary")).first()
+    assert header["names"] == whole["names"] == ["a", "b", "c"]
+    assert sorted((r.place, r.fields) for r in found) == list(enumerate(whole["records"]))
+
+
+def test_large_files_load_like_small_ones(spark, tmp_path):
+    from silverline.operators.tables import Warehouse
+    from silverline.plans.ingest import ingest_folder
+
+    drop = tmp_path / "drop"
+    drop.mkdir()
+    (drop / "large.csv").write_bytes(b'n;s\n' + b'1;"a\nb"\n2;NA\n' * 50)
+    (drop / "long.csv").write_bytes(b"n,m\n" + b"1,2,3\n" * 100)
+    (drop / "small.csv").write_bytes(b"n\n7\n")
+    loaded = {}
+    for limit in (100, 10**9):
+        wh = str(tmp_path / str(limit))
+        report = ingest_folder(spark, str(drop), wh, large_csv_bytes=limit, position="place").report
+        table = Warehouse(spark, wh).read("large")
+        loaded[limit] = [sorted(map(tuple, report.collect())), table.dtypes, sorted(map(tuple, table.collect()))]
+    assert loaded[100] == loaded[10**9]
+    assert [r[5] for r in loaded[100][0]] == [100, 0, 1]
+
+
 def test_unreadable_files(spark):
     p = parsed(spark)
     assert p["too_long.csv"]["reason"] == "record_longer_than_header"
