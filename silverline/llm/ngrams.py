@@ -28,7 +28,7 @@ from silverline.llm.texthash import SLICE_BYTES, Words, lower_ascii, mix, slices
 from silverline.session import new_work_dir
 
 #: Bytes of text in a block, about.
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 6_000_000
 
 #: One in so many training documents teaches the mixture weights.
 TUNED = 8
