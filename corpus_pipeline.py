@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.llm import bpe, jobs, language, minhash, mixture, passages
-from silverline.session import cut_lineage, new_work_dir
+from silverline.session import new_work_dir
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -35,10 +35,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     from_text = F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64("text"), 2)
     key = F.coalesce(F.col("doc_id"), from_text)
     classes = minhash.near_duplicates(docs.select(key.alias("doc_id"), "text"), threshold=0.8, shingle=5)
-    kept = cut_lineage(classes.where("kept").groupBy(F.col("doc_id").alias("kept_id")).agg(F.count("*").alias("rows")))
-    single = docs.join(kept.where("rows = 1"), key == F.col("kept_id"))
+    # Stored as a table, whose size Spark knows: ids that fit its broadcast limit leave the texts where they are.
+    path = f"{new_work_dir(spark, 'kept')}/ids"
+    classes.where("kept").groupBy(F.col("doc_id").alias("kept_id")).agg(F.count("*").alias("rows")).write.parquet(path)
+    kept = spark.read.parquet(path)
+    single = docs.join(kept.where("rows = 1"), key == F.col("kept_id")).select(*COLUMNS)
+    if kept.where("rows > 1").isEmpty():
+        return single
     repeated = docs.join(kept.where("rows > 1"), key == F.col("kept_id")).dropDuplicates(["kept_id", "text"])
-    return single.unionByName(repeated).select(*COLUMNS)
+    return single.unionByName(repeated.select(*COLUMNS))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
