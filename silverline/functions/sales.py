@@ -19,13 +19,13 @@ PAYMENT_METHODS = ("Tarjeta", "PayPal", "Transferencia")
 
 
 def _canonical(c: Column, values) -> Column:
-    cleaned = F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    cleaned = F.lower(F.regexp_replace(c, r"^[\s\pZ]+|[\s\pZ]+$", ""))
     lookup = F.create_map(*[x for v in values for x in (F.lit(v.lower()), F.lit(v))])
     return F.element_at(lookup, cleaned)
 
 
 def region(c="region") -> Column:
-    """Region trimmed of outer white space and matched ignoring case; else null."""
+    """Region trimmed of outer white space (no-break spaces too) and matched ignoring case; else null."""
     return _canonical(F.col(c) if isinstance(c, str) else c, REGIONS)
 
 

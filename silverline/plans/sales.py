@@ -179,9 +179,9 @@ def upsert_transactions_by_id(spark: SparkSession, root: str, batches: int = 3,
 
 _SALES_SQL = f"""
 SELECT *, cantidad * precio_unitario * (1 - descuento) AS amount,
-  CASE lower(regexp_replace(region, '^\\s+|\\s+$', '', 'g')) WHEN 'norte' THEN 'Norte' WHEN 'sur' THEN 'Sur'
+  CASE lower(regexp_replace(region, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g')) WHEN 'norte' THEN 'Norte' WHEN 'sur' THEN 'Sur'
        WHEN 'este' THEN 'Este' WHEN 'oeste' THEN 'Oeste' WHEN 'centro' THEN 'Centro' END AS region_c,
-  CASE lower(regexp_replace(metodo_pago, '^\\s+|\\s+$', '', 'g')) WHEN 'tarjeta' THEN 'Tarjeta' WHEN 'paypal' THEN 'PayPal'
+  CASE lower(regexp_replace(metodo_pago, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g')) WHEN 'tarjeta' THEN 'Tarjeta' WHEN 'paypal' THEN 'PayPal'
        WHEN 'transferencia' THEN 'Transferencia' END AS method_c
 FROM ({_DISTINCT_SALES_SQL})
 """
@@ -222,12 +222,12 @@ FROM r LEFT JOIN n ON r.day = n.day
 
 NORMALIZE_SALES_TEXT_SQL = """
 SELECT 'region' AS column_name, region AS raw_value,
-  CASE lower(regexp_replace(region, '^\\s+|\\s+$', '', 'g')) WHEN 'norte' THEN 'Norte' WHEN 'sur' THEN 'Sur'
+  CASE lower(regexp_replace(region, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g')) WHEN 'norte' THEN 'Norte' WHEN 'sur' THEN 'Sur'
        WHEN 'este' THEN 'Este' WHEN 'oeste' THEN 'Oeste' WHEN 'centro' THEN 'Centro' END AS clean_value, count(*) AS rows
 FROM registros GROUP BY ALL
 UNION ALL
 SELECT 'metodo_pago', metodo_pago,
-  CASE lower(regexp_replace(metodo_pago, '^\\s+|\\s+$', '', 'g')) WHEN 'tarjeta' THEN 'Tarjeta' WHEN 'paypal' THEN 'PayPal'
+  CASE lower(regexp_replace(metodo_pago, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g')) WHEN 'tarjeta' THEN 'Tarjeta' WHEN 'paypal' THEN 'PayPal'
        WHEN 'transferencia' THEN 'Transferencia' END, count(*)
 FROM registros GROUP BY ALL
 """
@@ -259,8 +259,8 @@ SELECT id_transaccion, source_file, received_at, reasons FROM (
     CASE WHEN id_cliente >= 1 THEN NULL ELSE 'id_cliente' END,
     CASE WHEN id_producto BETWEEN 1000 AND 2000 THEN NULL ELSE 'id_producto' END,
     CASE WHEN regexp_full_match(lower(id_transaccion), '[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}') THEN NULL ELSE 'id_transaccion' END,
-    CASE WHEN lower(regexp_replace(metodo_pago, '^\\s+|\\s+$', '', 'g')) IN ('tarjeta', 'paypal', 'transferencia') THEN NULL ELSE 'metodo_pago' END,
+    CASE WHEN lower(regexp_replace(metodo_pago, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g')) IN ('tarjeta', 'paypal', 'transferencia') THEN NULL ELSE 'metodo_pago' END,
     CASE WHEN precio_unitario BETWEEN 5 AND 500 THEN NULL ELSE 'precio_unitario' END,
-    CASE WHEN lower(regexp_replace(region, '^\\s+|\\s+$', '', 'g')) IN ('norte', 'sur', 'este', 'oeste', 'centro') THEN NULL ELSE 'region' END
+    CASE WHEN lower(regexp_replace(region, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g')) IN ('norte', 'sur', 'este', 'oeste', 'centro') THEN NULL ELSE 'region' END
   ] IF x IS NOT NULL] AS reasons FROM registros) WHERE len(reasons) > 0
 """
