@@ -43,7 +43,7 @@ from silverline.operators.tables import BATCH_COLUMN, Warehouse, refresh_views
 from silverline.session import MADRID, cut_lineage
 from silverline.sources.listing import LARGE_CSV_BYTES, ingest_inputs
 from silverline.sources.payloads import cells, cells_of, parse_payloads, read_large_csv, typed_value, types_of
-from silverline.storage import path_exists
+from silverline.storage import path_exists, remove_made
 
 LEDGER_SCHEMA = (
     "object_key string, last_modified timestamp, format string, table_name string, "
@@ -266,6 +266,7 @@ def _ingest_batch(
         "table_name", "object_key", "last_modified", "names", F.posexplode("records").alias("place", "rec")
     )
     names = sorted(decided.filter(F.col("status") == "loaded").select("table_name").distinct().toPandas()["table_name"])
+    staging = None
     if len(names) > 1:
         # Stage the rows once, partitioned by table, so each table's write
         # reads only its own folder instead of scanning every parsed file.
@@ -326,6 +327,8 @@ def _ingest_batch(
     gone = gone.select("*", F.lit("rejected").alias("status"), F.lit(GONE).alias("reason"), F.lit(0).cast("bigint").alias("rows"))
     with _phase("commit"):
         ledger.commit(outcomes.unionByName(gone, allowMissingColumns=True), batch_id)
+        if staging:
+            remove_made(spark, staging)
     with _phase("count rows"), ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
         return dict(zip(written, pool.map(wh.row_count, written)))
 

@@ -1,4 +1,4 @@
-"""Small files and folders of any store that Spark reads: existence, listing, atomic replacement."""
+"""Small files and folders of any store that Spark reads: existence, listing, atomic replacement, removal."""
 
 from __future__ import annotations
 
@@ -53,6 +53,12 @@ def replace_text(spark: SparkSession, path: str, text: str) -> None:
     context.rename(files.makeQualified(written), files.makeQualified(target), options)
 
 
+def remove_made(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller made in this run, under a name of its own."""
+    files, found = _open(spark, folder)
+    files.delete(found, True)
+
+
 def modified_micros(spark: SparkSession, path: str) -> int:
     """A file's modification time, in microseconds since 1970."""
     files, found = _open(spark, path)

@@ -26,6 +26,14 @@ def rows_of(df):
     return Counter(tuple(r) for r in df.collect())
 
 
+def test_no_staged_rows_stay_behind(spark, tmp_path):
+    drop, wh = tmp_path / "drop", tmp_path / "wh"
+    put(drop, "one.csv", b"n\n1\n", 1_700_000_000)
+    put(drop, "two.csv", b"n\n2\n3\n", 1_700_000_060)
+    assert ingest_folder(spark, str(drop), str(wh)).tables == {"one": 1, "two": 2}
+    assert os.listdir(wh / "_ingest" / "staging") == []
+
+
 def test_cells_that_do_not_fit_are_recorded_once(spark, tmp_path):
     drop, wh = tmp_path / "drop", str(tmp_path / "wh")
     put(drop, "a/t.csv", b"n,x,ok\n1,1.5,true\n", 1_700_000_000)
