@@ -128,6 +128,15 @@ def test_repeated_bytes_match_all_strings(documents, texts, empty):
     assert bytestrings.remove_repeated_bytes(empty).count() == 0
 
 
+def test_repeated_bytes_of_odd_rows(spark):
+    a, long = "".join(random.Random(8).choices("abcdef", k=70)), "".join(random.Random(9).choices("ghijklm", k=2_500_000))
+    rows = [(1, a, 1), (1, a, 2), (2, a, 3), (None, a, 4), (None, a[:49], 5), (5, long, 6), (6, "n" * 10 + long[-60:], 7), (7, long, 8)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, block long").repartition(2)
+    got = sorted((r["doc_id"] or 99, r["n_bytes"], r["n_removed"], r["n_spans"]) for r in bytestrings.remove_repeated_bytes(table).collect())
+    # Rows with equal ids don't count against each other; a null id comes last.
+    assert got == [(1, 70, 0, 0), (1, 70, 0, 0), (2, 70, 70, 1), (5, 2_500_000, 0, 0), (6, 70, 60, 1), (7, 2_500_000, 2_500_000, 1), (99, 49, 0, 0), (99, 70, 70, 1)]
+
+
 def test_suffix_buckets_match_slices():
     data = np.frombuffer(bytes(random.Random(3).choices(b"ab", k=3000)) + b"a" * 300, np.uint8)
     bucket = bytestrings.suffix_buckets(data, 50)
