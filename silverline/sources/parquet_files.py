@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silverline.sources.listing import _relative
+from silverline.sources.listing import relative_key
 
 
 def read_merged(spark: SparkSession, root: str) -> DataFrame:
