@@ -3,19 +3,17 @@ versions at a time (update matching ids, insert the rest).
 
 Layout under ``root``:
 
-- ``rows/bucket=<b>``: one row per lower-cased id; ``b`` is a hash bucket of
-  the id, so a batch rewrites only the buckets its ids fall in;
-- ``id_versions/bucket=<b>/batch_id=<n>``: the (id, version) pairs each
-  batch held, from which ``versions`` is counted (idempotent per batch);
-- ``applied/batch_id=<n>``: the versions a batch applied, so a restart skips
-  them.
+- ``rows/bucket=<b>``: one row per lower-cased id, with the number of
+  versions that held it; ``b`` is a hash bucket of the id, so a batch rewrites
+  only the buckets its ids fall in;
+- ``applied/batch_id=<n>``: the versions a batch applied, so other batches
+  skip them, and the same batch, when repeated, doesn't count them again.
 
 A merge stages the new content of the touched buckets outside ``rows``, in
 ``_staging/batch_id=<n>/<attempt>``, and swaps it in with dynamic partition
 overwrite. The next merge first finishes a swap that was stopped, as buckets
-may be missing from ``rows`` until then. Re-running a batch gives the
-same winners (the newest version's row, ties by greatest values) and the
-same counts.
+may be missing from ``rows`` until then. Of an id's rows the newest version's
+wins, ties by greatest values, whatever the batches.
 """
 
 from __future__ import annotations
@@ -51,52 +49,52 @@ class KeyedSales:
         return F.pmod(F.xxhash64(id_col), F.lit(self.buckets)).cast("int")
 
     def merge(self, sales: DataFrame, batch_id: int) -> int:
-        """Apply the versions in ``sales`` not applied yet; returns how many."""
+        """Apply the versions in ``sales`` that no other batch has applied; returns how many."""
         self._finish_stopped()
         rows = sales.withColumn("id_l", S.sale_id())
         done = self.applied()
-        if done is not None:
-            rows = rows.join(done.filter(F.col("batch_id") != batch_id).select(*VERSION), VERSION, "left_anti")
+        if done is None:
+            rows = rows.withColumn("again", F.lit(False))
+        else:
+            same = F.lit(True)
+            for c in VERSION:
+                same = same & rows[c].eqNullSafe(done[c])
+            rows = rows.join(done.select(*VERSION, F.col("batch_id").alias("by")), same, "left").select(rows["*"], "by")
+            rows = rows.filter(F.col("by").isNull() | (F.col("by") == batch_id)).withColumn("again", F.col("by").isNotNull())
         versions = rows.select(*VERSION).distinct()
         n = versions.count()
         if n == 0:
             return 0
-        # 1. the (id, version) pairs of this batch, by id bucket
-        pairs = rows.select("id_l", *VERSION).distinct().withColumn("bucket", self.bucket(F.col("id_l"))).withColumn(
-            "batch_id", F.lit(batch_id).cast("bigint")
-        )
-        pairs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch_id").parquet(
-            f"{self.root}/id_versions"
-        )
-        # 2. per id, the winning row of this batch: newest version, then
-        #    greatest values in column order
-        order = F.struct("received_at", "source_file", *S.DATA_COLUMNS)
-        won = rows.groupBy("id_l").agg(F.max_by(F.struct(*S.COLUMNS), order).alias("r"))
-        won = won.select("id_l", "r.*").withColumn("bucket", self.bucket(F.col("id_l")))
+        versions = versions.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        if done is not None:
+            versions = versions.unionByName(done.filter(F.col("batch_id") == batch_id)).distinct()
+        # Per id, the greatest row wins: newest version, then greatest values in
+        # column order. It is compared as a whole, so it is kept only once.
+        row = F.struct("received_at", "source_file", *S.DATA_COLUMNS).alias("r")
+        counted = F.when(~F.col("again"), F.struct(*VERSION)).alias("version")
+        found = rows.select("id_l", row, counted, F.lit(0).cast("bigint").alias("earlier"))
         # Only the touched buckets are read, by folder (at most ``buckets``).
-        touched = sorted(r[0] for r in won.select("bucket").distinct().collect())
-        merged = won
+        touched = sorted(r[0] for r in rows.select(self.bucket(F.col("id_l"))).distinct().collect())
         old_folders = [f for f in (f"{self.root}/rows/bucket={b}" for b in touched) if path_exists(self.spark, f)]
         if old_folders:
-            old = self.spark.read.option("basePath", f"{self.root}/rows").parquet(*old_folders).drop("versions")
-            merged = old.unionByName(won)
-        best = merged.groupBy("bucket", "id_l").agg(F.max_by(F.struct(*S.COLUMNS), order).alias("r")).select("bucket", "id_l", "r.*")
-        pair_folders = [f"{self.root}/id_versions/bucket={b}" for b in touched]
-        counts = self.spark.read.option("basePath", f"{self.root}/id_versions").parquet(*pair_folders).select(
-            "id_l", *VERSION
-        ).distinct().groupBy("id_l").agg(
-            F.count("*").alias("versions")
+            old = self.spark.read.option("basePath", f"{self.root}/rows").parquet(*old_folders)
+            found = found.unionByName(old.select("id_l", row, F.col("versions").alias("earlier")), allowMissingColumns=True)
+        # One shuffle serves the merge and the files: an id's part lies within its bucket.
+        parts = max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")) // self.buckets)
+        part = F.pmod(F.xxhash64("id_l", F.lit("part")), F.lit(parts))
+        placed = found.withColumn("bucket", self.bucket(F.col("id_l"))).withColumn("part", part).repartition("bucket", "part")
+        best = placed.groupBy("bucket", "part", "id_l").agg(
+            F.max("r").alias("r"), (F.sum("earlier") + F.size(F.collect_set("version"))).alias("versions")
         )
-        out = best.join(counts, "id_l", "left").withColumn("versions", F.coalesce("versions", F.lit(0)).cast("bigint"))
         staging = f"{self.root}/_staging/batch_id={batch_id}/{uuid.uuid4().hex}"
-        versions.withColumn("batch_id", F.lit(batch_id).cast("bigint")).coalesce(1).write.parquet(f"{staging}/versions")
-        out.repartition("bucket").write.partitionBy("bucket").parquet(f"{staging}/rows")
+        versions.coalesce(1).write.parquet(f"{staging}/versions")
+        best.select("bucket", "id_l", *[F.col(f"r.{c}") for c in S.COLUMNS], "versions").write.partitionBy("bucket").parquet(f"{staging}/rows")
         self._swap_in(staging)
         return n
 
     def _swap_in(self, staging: str) -> None:
         """Replace the staged buckets, and only then mark the versions applied."""
-        self._write(self.spark.read.parquet(f"{staging}/rows").repartition("bucket"), "rows", "bucket")
+        self._write(self.spark.read.parquet(f"{staging}/rows"), "rows", "bucket")
         self._write(self.spark.read.parquet(f"{staging}/versions").coalesce(1), "applied", "batch_id")
         self.spark.range(0).write.mode("overwrite").parquet(f"{staging}/swapped")
 

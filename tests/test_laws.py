@@ -86,6 +86,24 @@ def test_upsert_rerun_of_a_batch_changes_nothing(spark, sf01):
     assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
 
 
+def test_upsert_counts_each_version_once(spark):
+    columns = "id_transaccion string, id_producto long, id_cliente long, fecha_evento timestamp_ntz, cantidad long, precio_unitario double, "
+    columns += "descuento double, coste_envio double, region string, metodo_pago string, source_file string, received_at timestamp"
+
+    def version(day, quantity, *ids, file="m"):
+        # Sales made up for the test.
+        return [(i, 1, 1, datetime.datetime(2024, 5, 1), quantity, 10.0, None, 1.0, "Sur", None, file, datetime.datetime(2024, 5, day)) for i in ids]
+
+    table = KeyedSales(spark, new_work_dir(spark, "upsert-test"), buckets=2)
+    first, second, nameless = version(1, 1, "a", "b", "b"), version(2, 2, "A", "c"), version(3, 3, "c", file=None)
+    for batch, rows, n in ((1, first, 1), (2, second, 1), (2, second + nameless, 2), (2, nameless, 1), (3, first + nameless, 0)):
+        assert table.merge(spark.createDataFrame(rows, columns), batch) == n
+    got = {r["id_transaccion"]: (r["cantidad"], r["versions"]) for r in table.table().collect()}
+    assert got == {"a": (2, 2), "b": (1, 1), "c": (3, 2)}
+    # The versions are counted with the rows; no list of ids and versions is stored beside them.
+    assert not os.path.exists(f"{table.root}/id_versions".removeprefix("file:"))
+
+
 def test_upsert_finishes_a_stopped_swap(spark, sf01, monkeypatch):
     raw = spark.read.parquet(os.path.join(sf01, "registros.parquet"))
     half = F.crc32("source_file") % 2 == 0
