@@ -2,8 +2,12 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
 from silverline.operators.tables import Warehouse
 from silverline.plans.ingest import Ledger, ingest, ingest_folder
+from silverline.session import prepare
 from silverline.sources import listing
 from silverline.streaming.sales import read_arrivals
 
@@ -50,3 +54,31 @@ def test_waiting_files_come_in_one_micro_batch(spark, tmp_path):
     stream = read_arrivals(spark, str(tmp_path / "in"), "id long").writeStream.option("checkpointLocation", str(tmp_path / "c"))
     stream.foreachBatch(lambda batch, _: sizes.append(batch.count())).trigger(availableNow=True).start().awaitTermination()
     assert sizes == [60]
+
+
+def test_tables_of_other_warehouses_are_not_looked_up(spark, tmp_path, monkeypatch):
+    columns = T.StructType([T.StructField("n", T.LongType())])
+    other = Warehouse(spark, f"{tmp_path}/other", "lookups")
+    other.create_all({f"t{i}": columns for i in range(3)})
+    other.attach_all(["t0", "t1", "t2"])
+    mine = Warehouse(spark, f"{tmp_path}/mine", "lookups")
+    spark.sql(f"CREATE TABLE lookups.by_hand (n BIGINT) USING parquet LOCATION '{mine.location('by_hand')}'")
+    asked, exists = [], Warehouse.exists
+    monkeypatch.setattr(Warehouse, "exists", lambda self, name: asked.append(name) or exists(self, name))
+    assert mine.all_columns() == {"by_hand": [("n", "bigint")]}
+    assert asked == ["by_hand"]
+
+
+def test_few_tasks_list_many_folders(spark):
+    prepare(spark)
+    assert int(spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism")) <= 2 * spark.sparkContext.defaultParallelism
+
+
+def test_only_later_versions_are_searched_for_cells_that_do_not_fit(spark, tmp_path, monkeypatch):
+    # A version's own types fit all of its cells, whatever the search would say.
+    monkeypatch.setattr("silverline.plans.ingest._misfits", lambda rec, names, types: F.array(F.struct(F.lit("n").alias("column_name"), F.lit("t").alias("type"), F.lit("v").alias("value"))))
+    files = [("ingest/a.csv", dt.datetime(2024, 5, day), text) for day, text in ((1, b"n\n1\n2\n"), (2, b"n\n3\n"))]
+    payloads = spark.createDataFrame(files, "object_key string, last_modified timestamp, content binary")
+    ingest(spark, payloads, payloads, f"{tmp_path}/wh")
+    found = Ledger(spark, f"{tmp_path}/wh").misfits().select("last_modified", "row_no").collect()
+    assert [(r["last_modified"].day, r["row_no"]) for r in found] == [(2, 1)]
