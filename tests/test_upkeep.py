@@ -71,6 +71,16 @@ def test_minute_copy_equals_its_table_after_a_stop(spark, tmp_path, monkeypatch)
     assert rows_of(copy.select("n", "s", *[F.col(c).cast("long") for c in layout.MINUTE_COLUMNS])) == rows_of(w.read("t"))
 
 
+def test_minute_copy_of_many_files_is_written_by_many_tasks(spark, tmp_path):
+    drop, wh = tmp_path / "drop", tmp_path / "wh"
+    for k in range(12):
+        put(drop, f"t{k}.csv", b"n\n1\n2\n", 1_700_000_000 + 60 * k)
+    ingest_folder(spark, str(drop), str(wh), minute_copy=True)
+    written = list((wh / "by_minute").rglob("*.parquet"))
+    assert len(written) == len({file.parent for file in written}) == 12
+    assert len({file.name.split("-")[1] for file in written}) > 1
+
+
 def test_compaction_keeps_rows_and_record(spark, tmp_path, monkeypatch):
     drop, wh = tmp_path / "drop", str(tmp_path / "wh")
     for k in range(3):
